@@ -33,7 +33,10 @@ FAULT_TYPE = T.StructType([
 ])
 FAULTS_TYPE = T.ArrayType(FAULT_TYPE, True)
 
-_NO_FAULTS = F.array().cast(FAULTS_TYPE)
+
+
+def _no_faults() -> Column:
+    return F.array().cast(FAULTS_TYPE)
 
 
 def _fault(path: Column, problem) -> Column:
@@ -42,7 +45,7 @@ def _fault(path: Column, problem) -> Column:
 
 
 def _faults_if(problem: Column, path: Column) -> Column:
-    return F.when(problem.isNotNull(), F.array(_fault(path, problem))).otherwise(_NO_FAULTS)
+    return F.when(problem.isNotNull(), F.array(_fault(path, problem))).otherwise(_no_faults())
 
 
 def _presence_problem(v: Column, required: bool, type_ok: Column) -> Column:
@@ -99,7 +102,7 @@ def check(v: Column, f: Field, path: Column, bind: bool = True) -> Column:
         return _result(F.when(ok, value), _faults_if(_presence_problem(v, f.required, ok), path))
 
     if f.kind == "any":
-        return _result(v, _NO_FAULTS)
+        return _result(v, _no_faults())
 
     if f.kind == "object":
         def obj(s):
@@ -112,7 +115,7 @@ def check(v: Column, f: Field, path: Column, bind: bool = True) -> Column:
                 value = F.when(is_obj, F.struct(*[r[f"c{i}"]["v"].alias(c.name)
                                                    for i, c in enumerate(f.fields)]))
                 nested = F.concat(*[r[f"c{i}"]["f"] for i in range(len(f.fields))])
-                return _result(value, F.concat(own, F.when(is_obj, nested).otherwise(_NO_FAULTS)))
+                return _result(value, F.concat(own, F.when(is_obj, nested).otherwise(_no_faults())))
             return share(F.struct(*parts), combine)
         return share(F.struct(v.alias("v"), _is_object(v).alias("o")), obj)
 
@@ -130,7 +133,7 @@ def check(v: Column, f: Field, path: Column, bind: bool = True) -> Column:
             return let(pairs, lambda p: _result(
                 F.when(arr.isNotNull(), F.transform(p, lambda x: x["v"])).when(raw.isNull(), empty),
                 F.concat(_faults_if(problem, path),
-                         F.coalesce(F.flatten(F.transform(p, lambda x: x["f"])), _NO_FAULTS))))
+                         F.coalesce(F.flatten(F.transform(p, lambda x: x["f"])), _no_faults()))))
         return share(F.struct(v.alias("v"), F.try_variant_get(v, "$", "array<variant>").alias("a")), lst)
 
     raise ValueError(f"unknown field kind {f.kind!r}")
