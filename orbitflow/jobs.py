@@ -10,15 +10,12 @@ the session's checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orbitflow.plans import landed_reports as LR
 from orbitflow.plans import reports as R
 from orbitflow.plans import summary as S
-from orbitflow.plans.documents import load_columns
-from orbitflow.plans.ingest import LaunchWarehouse, load_runs
+from orbitflow.plans.ingest import LaunchWarehouse, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
-from orbitflow.schema import LAUNCH_TYPE
 from orbitflow.session import prepare, read_table, table_path, work_dir
 
 
@@ -250,25 +247,18 @@ def _warehouse(spark, folder, with_base: bool) -> LaunchWarehouse:
     return LaunchWarehouse(root)
 
 
-def _loaded_rows(spark, wh: LaunchWarehouse) -> DataFrame:
-    """Launches the loads appended, with the columns a load reports."""
-    stored = wh.read(spark, "stored")
-    doc = F.from_json("launch_data", LAUNCH_TYPE)
-    return stored.select("id", "fetch_run", *load_columns(doc))
-
-
 def run_ingestion(spark, folder):
     """Load every landed run over launch_records; return the inserted launches."""
     wh = _warehouse(spark, folder, with_base=True)
     load_runs(spark, _landed(spark, folder), wh)
-    return _loaded_rows(spark, wh)
+    return loaded_launches(spark, wh)
 
 
 def backfill_load(spark, folder):
     """Load every landed run into a new, empty stored table."""
     wh = _warehouse(spark, folder, with_base=False)
     load_runs(spark, _landed(spark, folder), wh)
-    return _loaded_rows(spark, wh)
+    return loaded_launches(spark, wh)
 
 
 def refresh_summary(spark, folder):
@@ -276,3 +266,20 @@ def refresh_summary(spark, folder):
     wh = _warehouse(spark, folder, with_base=True)
     load_runs(spark, _landed(spark, folder), wh)
     return wh.summary(spark)
+
+
+# --- payload catalog ------------------------------------------------------------------
+
+def populate_payloads(spark, folder):
+    """Bare payload ids replaced from the catalog; the populated documents are
+    written for validation, and the per-entry summary is returned."""
+    catalog = read_table(prepare(spark), folder, "payload_catalog")
+    summary, documents = LR.populate_payloads(_landed(spark, folder), catalog)
+    out = work_dir(spark, "populated")
+    documents.write.parquet(out)
+    return summary
+
+
+def unresolved_payload_refs(spark, folder):
+    catalog = read_table(prepare(spark), folder, "payload_catalog")
+    return LR.unresolved_payload_refs(_landed(spark, folder), catalog)

@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbitflow.plans import landed_reports as LR
-from orbitflow.plans.documents import doc_json
+from orbitflow.plans.documents import doc_json, load_columns
 from orbitflow.plans.replay import Replay, replay
 from orbitflow.plans.summary import (
     PART_COLUMNS, SUMMARY_COLUMNS, summary_from_parts, summary_parts, upsert_summary,
 )
-from orbitflow.schema import SUMMARY_TYPE
+from orbitflow.schema import LAUNCH_TYPE, SUMMARY_TYPE
 from orbitflow.sources.stored import typed
 
 log = logging.getLogger(__name__)
@@ -172,6 +172,12 @@ class LaunchWarehouse:
          .write.mode("append").partitionBy("load_batch").parquet(self.path(table)))
 
 
+def loaded_launches(spark: SparkSession, wh: LaunchWarehouse) -> DataFrame:
+    """Launches the loads appended, with the columns a load reports."""
+    doc = F.from_json("launch_data", LAUNCH_TYPE)
+    return wh.read(spark, "stored").select("id", "fetch_run", *load_columns(doc))
+
+
 def _or_else(current: DataFrame, fallback: DataFrame) -> DataFrame:
     """``current`` when it has rows, else ``fallback``; both are one-row tables."""
     return current if current.limit(1).count() else fallback

@@ -64,3 +64,25 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per context.
+
+    Jobs that run Python on executors (the paged source) need it; where the
+    package is installed on every executor this only adds a small archive.
+    """
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="orbitflow-pkg-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "orbitflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="orbitflow")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
