@@ -14,10 +14,21 @@ from :data:`orbitflow.schema.LAUNCH` (no Python per row). A fault is a struct
 
 Nested faults are reported only inside objects that exist, with paths such as
 ``links.patch`` or ``payloads[2].name``.
+
+The plan is staged so that every sub-expression is computed once and later
+stages read it as a column: (1) the variant of every field outside lists,
+(2) its JSON type, and the checks of list fields, (3) coerced values,
+(4) faults and the typed record. Inside list elements, which run as lambdas,
+each element's fields and types are bound once in the same way. Keeping the
+expression trees small matters as much as row speed: planning cost grows
+with their size.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Optional
+
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +45,6 @@ FAULT_TYPE = T.StructType([
 FAULTS_TYPE = T.ArrayType(FAULT_TYPE, True)
 
 
-
 def _no_faults() -> Column:
     return F.array().cast(FAULTS_TYPE)
 
@@ -44,128 +54,212 @@ def _fault(path: Column, problem) -> Column:
     return F.struct(path.alias("path"), p.alias("problem"))
 
 
-def _faults_if(problem: Column, path: Column) -> Column:
-    return F.when(problem.isNotNull(), F.array(_fault(path, problem))).otherwise(_no_faults())
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a bound variable."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _presence_problem(v: Column, required: bool, type_ok: Column) -> Column:
-    absent = v.isNull()
-    is_null = F.is_variant_null(v)
+def _problem(raw: Column, required: bool, ok: Column) -> Column:
+    """Problem of a present-or-absent value, NULL when there is none."""
+    absent, is_null = raw.isNull(), F.is_variant_null(raw)
     if required:
-        return (F.when(absent, F.lit("missing"))
-                .when(is_null, F.lit("null"))
-                .when(~type_ok, F.lit("wrong type")))
-    return F.when(~absent & ~is_null & ~type_ok, F.lit("wrong type"))
-
-
-def _is_object(v: Column) -> Column:
-    return F.coalesce(coerce.type_of(v).startswith("OBJECT"), F.lit(False))
+        return (F.when(absent, F.lit("missing")).when(is_null, F.lit("null"))
+                .when(~ok, F.lit("wrong type")))
+    return F.when(~absent & ~is_null & ~ok, F.lit("wrong type"))
+
+
+def _is_object_type(t: Column) -> Column:
+    return F.coalesce(t.startswith("OBJECT"), F.lit(False))
+
+
+# --- list fields (lambdas) -------------------------------------------------------
+
+def _index_path(path: Column, i: Column) -> Column:
+    return F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
+
+
+def _element(e: Column, element: Field, path: Column) -> Column:
+    """``struct<v, f>`` for one list element, which must not be JSON null."""
+    if element.kind == "any":
+        return F.struct(e.alias("v"), _no_faults().alias("f"))
+    if element.kind in coerce.COERCERS:
+        def scalar(s):
+            value, ok = coerce.COERCERS[element.kind](s["e"], s["t"])
+            problem = F.when(F.is_variant_null(s["e"]), F.lit("null")).when(~ok, F.lit("wrong type"))
+            return F.struct(F.when(ok, value).alias("v"),
+                            F.when(problem.isNull(), _no_faults())
+                            .otherwise(F.array(_fault(path, problem))).alias("f"))
+        return let(F.struct(e.alias("e"), coerce.type_of(e).alias("t")), scalar)
+    if element.kind == "object":
+        return _object_element(e, element, path)
+    raise ValueError(f"unsupported list element kind {element.kind!r}")
+
+
+def _object_element(e: Column, f: Field, path: Column) -> Column:
+    """An object element: its fields and their types are bound once."""
+    children = list(f.fields)
+    bound = [e.alias("raw"), _is_object_type(coerce.type_of(e)).alias("o")]
+    for i, c in enumerate(children):
+        v = F.try_variant_get(e, f"$.{c.name}", "variant")
+        bound.append(v.alias(f"v{i}"))
+        if c.kind in coerce.COERCERS:
+            bound.append(coerce.type_of(v).alias(f"t{i}"))
+
+    def body(s):
+        checked = []
+        for i, c in enumerate(children):
+            if c.kind in coerce.COERCERS:
+                value, _ = coerce.COERCERS[c.kind](s[f"v{i}"], s[f"t{i}"])
+                checked.append(value.alias(f"x{i}"))
+            elif c.kind == "list":
+                checked.append(_list(s[f"v{i}"], c, F.concat(path, F.lit("." + c.name))).alias(f"x{i}"))
+            else:
+                raise ValueError("objects nested in list elements are not supported")
+
+        def assemble(x):
+            own = F.when(F.is_variant_null(s["raw"]), F.lit("null")).otherwise(F.lit("wrong type"))
+            faults = [F.when(~s["o"], F.array(_fault(path, own))).otherwise(_no_faults())]
+            values, scalar_faults = [], []
+            for i, c in enumerate(children):
+                cpath = F.concat(path, F.lit("." + c.name))
+                if c.kind in coerce.COERCERS:
+                    values.append(x[f"x{i}"].alias(c.name))
+                    problem = _problem(s[f"v{i}"], c.required, x[f"x{i}"].isNotNull())
+                    scalar_faults.append(F.when(problem.isNotNull(), _fault(cpath, problem)))
+                else:
+                    values.append(x[f"x{i}"]["v"].alias(c.name))
+                    faults.append(F.when(s["o"], x[f"x{i}"]["f"]).otherwise(_no_faults()))
+            faults.append(F.when(s["o"], F.array_compact(F.array(*scalar_faults))).otherwise(_no_faults()))
+            return F.struct(F.when(s["o"], F.struct(*values)).alias("v"), F.concat(*faults).alias("f"))
+        return let(F.struct(*checked), assemble)
+    return let(F.struct(*bound), body)
+
+
+def _list(raw: Column, f: Field, path: Column) -> Column:
+    """``struct<v, f>`` for a list field: absent means ``[]``, JSON null and
+    non-arrays are faults, and each element is checked."""
+    element = f.element
+    arr = F.try_variant_get(raw, "$", "array<variant>")
+
+    def body(s):
+        problem = (F.when(s["raw"].isNull(), F.lit(None).cast("string"))
+                   .when(F.is_variant_null(s["raw"]), F.lit("null list"))
+                   .when(s["a"].isNull(), F.lit("wrong type")))
+        own = F.when(problem.isNull(), _no_faults()).otherwise(F.array(_fault(path, problem)))
+        empty = F.array().cast(spark_type(f))
+        if element.kind == "any":
+            value = F.when(s["a"].isNotNull(), s["a"]).when(s["raw"].isNull(), empty)
+            return F.struct(value.alias("v"), own.alias("f"))
+        pairs = F.transform(s["a"], lambda e, i: _element(e, element, _index_path(path, i)))
 
+        def split(p):
+            value = F.when(s["a"].isNotNull(), F.transform(p, lambda x: x["v"])).when(s["raw"].isNull(), empty)
+            faults = F.concat(own, F.coalesce(F.flatten(F.transform(p, lambda x: x["f"])), _no_faults()))
+            return F.struct(value.alias("v"), faults.alias("f"))
+        return let(pairs, split)
+    return let(F.struct(raw.alias("raw"), arr.alias("a")), body)
 
-def _child(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
 
+# --- the staged plan -------------------------------------------------------------------
 
-def _join(path: Column, name: str) -> Column:
-    return F.concat(path, F.lit("." + name))
+@dataclass(frozen=True)
+class _Node:
+    path: str                 # dotted path, e.g. links.patch.small
+    field: Field
+    parent: Optional[str]     # dotted path of the enclosing object, None at top
 
+    @property
+    def key(self) -> str:
+        return self.path.replace(".", "__")
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a bound variable.
 
-    Without this, every reference to a nested sub-expression would be
-    inlined and evaluated again, and the generated tree would grow with the
-    product of the nesting depths.
-    """
-    return F.transform(F.array(value), body)[0]
+def _nodes(f: Field, prefix: str = "", parent: Optional[str] = None) -> list[_Node]:
+    out = []
+    for c in f.fields:
+        path = prefix + c.name
+        out.append(_Node(path, c, parent))
+        if c.kind == "object":
+            out.extend(_nodes(c, path + ".", path))
+    return out
 
 
-def _result(value: Column, faults: Column) -> Column:
-    return F.struct(value.alias("v"), faults.alias("f"))
+NODES = _nodes(LAUNCH)
 
 
-def check(v: Column, f: Field, path: Column, bind: bool = True) -> Column:
-    """Validate variant ``v`` as field ``f``: a ``struct<v, f>`` holding the
-    coerced value (NULL when invalid) and the array of faults.
+def _top_struct_type() -> str:
+    return "struct<" + ", ".join(f"`{f.name}`: variant" for f in LAUNCH.fields) + ">"
 
-    Objects and lists are bound once with :func:`let`, so their children
-    read cheap field references; scalar checks repeat their small
-    sub-expressions, which common-subexpression elimination shares in
-    generated code. Binding every scalar too would nest lambdas so deeply
-    that planning alone takes seconds.
-    """
-    def share(value, body):
-        return let(value, body) if bind else body(value)
 
+def _doc_value(f: Field, path: str) -> Column:
+    """The typed value of node ``path`` from the stage columns."""
+    key = path.replace(".", "__")
     if f.kind in coerce.COERCERS:
-        value, ok = coerce.COERCERS[f.kind](v, coerce.type_of(v))
-        return _result(F.when(ok, value), _faults_if(_presence_problem(v, f.required, ok), path))
-
-    if f.kind == "any":
-        return _result(v, _no_faults())
-
-    if f.kind == "object":
-        def obj(s):
-            is_obj = s["o"]
-            own = _faults_if(_presence_problem(s["v"], f.required, is_obj), path)
-            parts = [check(_child(s["v"], c.name), c, _join(path, c.name), bind).alias(f"c{i}")
-                     for i, c in enumerate(f.fields)]
-
-            def combine(r):
-                value = F.when(is_obj, F.struct(*[r[f"c{i}"]["v"].alias(c.name)
-                                                   for i, c in enumerate(f.fields)]))
-                nested = F.concat(*[r[f"c{i}"]["f"] for i in range(len(f.fields))])
-                return _result(value, F.concat(own, F.when(is_obj, nested).otherwise(_no_faults())))
-            return share(F.struct(*parts), combine)
-        return share(F.struct(v.alias("v"), _is_object(v).alias("o")), obj)
-
+        return F.col(f"_x_{key}")
     if f.kind == "list":
-        element = Field(f.element.name, f.element.kind, True, f.element.fields, f.element.element)
-        empty = F.array().cast(spark_type(f))
-
-        def lst(s):
-            raw, arr = s["v"], s["a"]
-            problem = (F.when(raw.isNull(), F.lit(None).cast("string"))
-                       .when(F.is_variant_null(raw), F.lit("null list"))
-                       .when(arr.isNull(), F.lit("wrong type")))
-            pairs = F.transform(arr, lambda e, i: check(
-                e, element, F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), True))
-            return let(pairs, lambda p: _result(
-                F.when(arr.isNotNull(), F.transform(p, lambda x: x["v"])).when(raw.isNull(), empty),
-                F.concat(_faults_if(problem, path),
-                         F.coalesce(F.flatten(F.transform(p, lambda x: x["f"])), _no_faults()))))
-        return share(F.struct(v.alias("v"), F.try_variant_get(v, "$", "array<variant>").alias("a")), lst)
+        return F.col(f"_r_{key}.v")
+    children = [_doc_value(c, f"{path}.{c.name}").alias(c.name) for c in f.fields]
+    return F.when(_is_object_type(F.col(f"_t_{key}")), F.struct(*children))
 
-    raise ValueError(f"unknown field kind {f.kind!r}")
 
-
-def _top_struct_type() -> str:
-    return "struct<" + ", ".join(f"`{f.name}`: variant" for f in LAUNCH.fields) + ">"
+_STAGES: dict = {}
 
 
-_CHECKS_CACHE: dict = {}
+def _stages(entry: str) -> list[list[Column]]:
+    """The columns of the four stages, built once per Spark context.
 
-
-def _field_checks() -> list[Column]:
-    """One ``struct<v, f>`` column per top-level field, read from ``_top``.
-
-    Building these columns takes thousands of calls into the JVM, so they
-    are built once per Spark context and reused by every plan.
+    Building them takes thousands of calls into the JVM; the columns only
+    depend on the schema and the entry column's name.
     """
-    key = id(SparkContext._active_spark_context)
-    if key not in _CHECKS_CACHE:
-        staged = []
-        for f in LAUNCH.fields:
-            result = check(F.col("_top").getField(f.name), f, F.lit(f.name))
-            if f.name == "date_utc":
-                no_instant = F.when(result["v"].isNotNull() & parse_instant(result["v"]).isNull(),
-                                    F.lit("no instant"))
-                result = _result(result["v"],
-                                 F.concat(result["f"], _faults_if(no_instant, F.lit("date_utc"))))
-            staged.append(result.alias(f"_c_{f.name}"))
-        _CHECKS_CACHE.clear()
-        _CHECKS_CACHE[key] = staged
-    return _CHECKS_CACHE[key]
+    key = (id(SparkContext._active_spark_context), entry)
+    if key in _STAGES:
+        return _STAGES[key]
+    top = F.try_variant_get(F.col(entry), "$", _top_struct_type())
+    # Stage 1: the variant of every field outside lists.
+    variants = [top.alias("_top")]
+    for n in NODES:
+        if n.parent is None:
+            v = top.getField(n.path)
+        else:
+            v = F.try_variant_get(F.col(entry), "$." + n.path, "variant")
+        variants.append(v.alias(f"_v_{n.key}"))
+    # Stage 2: JSON types, and the checks of list fields.
+    typed = []
+    for n in NODES:
+        v = F.col(f"_v_{n.key}")
+        if n.field.kind == "list":
+            typed.append(_list(v, n.field, F.lit(n.path)).alias(f"_r_{n.key}"))
+        elif n.field.kind != "any":
+            typed.append(coerce.type_of(v).alias(f"_t_{n.key}"))
+    # Stage 3: coerced scalar values.
+    values = []
+    for n in NODES:
+        if n.field.kind in coerce.COERCERS:
+            value, _ = coerce.COERCERS[n.field.kind](F.col(f"_v_{n.key}"), F.col(f"_t_{n.key}"))
+            values.append(value.alias(f"_x_{n.key}"))
+    # Stage 4: faults and the typed record.
+    single, lists = [], []
+    for n in NODES:
+        v, k = F.col(f"_v_{n.key}"), n.key
+        gate = F.lit(True) if n.parent is None else _is_object_type(F.col("_t_" + n.parent.replace(".", "__")))
+        if n.field.kind == "list":
+            lists.append(F.when(gate, F.col(f"_r_{k}.f")).otherwise(_no_faults()))
+            continue
+        ok = (F.col(f"_x_{k}").isNotNull() if n.field.kind in coerce.COERCERS
+              else _is_object_type(F.col(f"_t_{k}")))
+        problem = _problem(v, n.field.required, ok)
+        single.append(F.when(gate & problem.isNotNull(), _fault(F.lit(n.path), problem)))
+        if n.path == "date_utc":
+            x = F.col("_x_date_utc")
+            single.append(F.when(x.isNotNull() & parse_instant(x).isNull(),
+                                 _fault(F.lit("date_utc"), "no instant")))
+    is_object = F.col("_top").isNotNull()
+    faults = F.when(is_object, F.concat(F.array_compact(F.array(*single)), *lists)) \
+        .otherwise(F.array(_fault(F.lit("$"), "not an object")))
+    doc = F.struct(*[_doc_value(f, f.name).alias(f.name) for f in LAUNCH.fields])
+    final = [is_object.alias("is_object"), faults.alias("faults"), doc.alias("_doc")]
+    _STAGES.clear()
+    _STAGES[key] = [variants, typed, values, final]
+    return _STAGES[key]
 
 
 def validate(entries: DataFrame, entry: str = "entry_v") -> DataFrame:
@@ -174,19 +268,12 @@ def validate(entries: DataFrame, entry: str = "entry_v") -> DataFrame:
     Adds ``is_object``, ``faults`` (array of (path, problem)), ``valid`` and
     ``doc``, the coerced record in stored layout (NULL unless valid). The
     stored ``launch_delay_seconds`` is left as sent; see
-    :func:`orbitflow.plans.documents.normalise`.
+    :func:`orbitflow.plans.documents.normalised`.
     """
-    fields = LAUNCH.fields
-    top = entries.withColumn("_top", F.try_variant_get(F.col(entry), "$", _top_struct_type()))
-    top = top.select("*", *_field_checks())
-    is_object = F.col("_top").isNotNull()
-    faults = F.when(is_object, F.concat(*[F.col(f"_c_{f.name}.f") for f in fields])) \
-        .otherwise(F.array(_fault(F.lit("$"), "not an object")))
-    doc = F.struct(*[F.col(f"_c_{f.name}.v").alias(f.name) for f in fields])
-    out = top.select(*entries.columns,
-                     is_object.alias("is_object"),
-                     faults.alias("faults"),
-                     doc.alias("_doc"))
+    keep = entries.columns
+    variants, typed, values, final = _stages(entry)
+    staged = entries.select("*", *variants).select("*", *typed).select("*", *values)
+    out = staged.select(*keep, *final)
     valid = F.col("is_object") & (F.size("faults") == 0)
     return (out.withColumn("valid", valid)
                .withColumn("doc", F.when(F.col("valid"), F.col("_doc")))

@@ -15,6 +15,8 @@ Bodies are parsed once into variants; every later step reads typed columns.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,20 @@ def mark_chosen(landed: DataFrame) -> DataFrame:
     return landed.withColumn("chosen", F.row_number().over(w) == 1)
 
 
-def chosen_pages(landed: DataFrame) -> DataFrame:
-    """One row per fetched page: its chosen landed copy."""
+def chosen_pages(landed: DataFrame, partitions: Optional[int] = None) -> DataFrame:
+    """One row per fetched page: its chosen landed copy.
+
+    The pages are hash-partitioned by page key into ``partitions`` (default:
+    the session's shuffle partitions) before the copies are ranked. The
+    window reuses that partitioning, so this is the only shuffle of the
+    bodies, and the explicit count keeps the CPU-heavy parsing and
+    validation that follow spread over that many tasks even when the bodies
+    are few bytes in all.
+    """
+    n = partitions or int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = Window.partitionBy("fetch_run", "page_no").orderBy("landed_at", "page_uid")
-    return (landed.withColumn("_rn", F.row_number().over(w))
+    return (landed.repartition(n, "fetch_run", "page_no")
+                  .withColumn("_rn", F.row_number().over(w))
                   .where(F.col("_rn") == 1).drop("_rn"))
 
 
