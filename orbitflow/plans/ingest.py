@@ -24,6 +24,7 @@ at once.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 from typing import Optional
 
@@ -34,9 +35,7 @@ from pyspark.sql import types as T
 from orbitflow.plans import landed_reports as LR
 from orbitflow.plans.documents import doc_json, load_columns
 from orbitflow.plans.replay import Replay, replay
-from orbitflow.plans.summary import (
-    PART_COLUMNS, SUMMARY_COLUMNS, summary_from_parts, summary_parts, upsert_summary,
-)
+from orbitflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_ID, summary_history, summary_parts
 from orbitflow.schema import LAUNCH_TYPE, SUMMARY_TYPE
 from orbitflow.sources.stored import typed
 
@@ -88,6 +87,7 @@ PARTS_TYPE = T.StructType([
     T.StructField("mass_launches", T.LongType(), True),
     T.StructField("delay_sum", T.DoubleType(), True),
     T.StructField("delay_launches", T.LongType(), True),
+    T.StructField("latest_launch_ts", T.TimestampType(), True),
     T.StructField("load_batch", T.LongType(), True),
 ])
 
@@ -96,6 +96,8 @@ SUMMARY_VERSIONS_TYPE = T.StructType([*SUMMARY_TYPE.fields, T.StructField("load_
 # The base table's own summary part is kept under this batch number.
 BASE_BATCH = -1
 
+_BATCH_DIR = re.compile(r"/load_batch=(-?\d+)/")
+
 TABLES = {
     "stored": STORED_TYPE,
     "rejects": REJECTS_TYPE,
@@ -131,8 +133,10 @@ class LaunchWarehouse:
         df = spark.read.schema(TABLES[table]).parquet(self.path(table))
         return df if before is None else df.where(F.col("load_batch") < before)
 
-    def has_batch(self, spark: SparkSession, table: str, batch: int) -> bool:
-        return bool(self.read(spark, table).where(F.col("load_batch") == batch).limit(1).count())
+    def batches(self, spark: SparkSession, table: str) -> set[int]:
+        """Load batches present in a table, from its file listing (no job)."""
+        files = spark.read.schema(TABLES[table]).parquet(self.path(table)).inputFiles()
+        return {int(m.group(1)) for m in (_BATCH_DIR.search(f) for f in files) if m}
 
     def base_records(self, spark: SparkSession) -> Optional[DataFrame]:
         if self.base is None:
@@ -146,9 +150,7 @@ class LaunchWarehouse:
         return appended if base is None else base.unionByName(appended)
 
     def last_batch(self, spark: SparkSession) -> Optional[int]:
-        row = self.read(spark, "stored").agg(F.max("load_batch").alias("b")).collect()[0]
-        parts = self.read(spark, "summary_parts").agg(F.max("load_batch").alias("b")).collect()[0]
-        values = [v for v in (row["b"], parts["b"]) if v is not None and v != BASE_BATCH]
+        values = (self.batches(spark, "stored") | self.batches(spark, "summary_parts")) - {BASE_BATCH}
         return max(values) if values else None
 
     def summary(self, spark: SparkSession) -> DataFrame:
@@ -164,7 +166,8 @@ class LaunchWarehouse:
 
     def append(self, spark: SparkSession, table: str, df: DataFrame, batches: list[int]) -> None:
         """Append rows of the given batches whose partition is still absent."""
-        todo = [b for b in batches if not self.has_batch(spark, table, b)]
+        present = self.batches(spark, table)
+        todo = [b for b in batches if b not in present]
         if not todo:
             return
         cols = [f.name for f in TABLES[table].fields]
@@ -186,7 +189,7 @@ def _or_else(current: DataFrame, fallback: DataFrame) -> DataFrame:
 def _ensure_base_part(spark: SparkSession, wh: LaunchWarehouse) -> None:
     """Summary part of the base table, computed once per warehouse."""
     base = wh.base_records(spark)
-    if base is None or wh.has_batch(spark, "summary_parts", BASE_BATCH):
+    if base is None or BASE_BATCH in wh.batches(spark, "summary_parts"):
         return
     part = summary_parts(typed(base)).withColumn("load_batch", F.lit(BASE_BATCH).cast("long"))
     wh.append(spark, "summary_parts", part, [BASE_BATCH])
@@ -208,11 +211,10 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
         last = wh.last_batch(spark)
         first_batch = 0 if last is None else last + 1
     stored_before = wh.stored(spark, before=first_batch)
-    if wh.base is None:
-        empty = not wh.read(spark, "stored", before=first_batch).limit(1).count()
-        r = replay(spark, landed, None if empty else stored_before)
-    else:
-        r = replay(spark, landed, stored_before)
+    parts_before = wh.read(spark, "summary_parts", before=first_batch)
+    start = parts_before.agg(F.max(F.unix_micros("latest_launch_ts")).alias("m")).collect()[0]["m"]
+    empty = wh.base is None and not any(b < first_batch for b in wh.batches(spark, "stored"))
+    r = replay(spark, landed, None if empty else stored_before, start_cursor=start)
 
     batch_of = (F.lit(first_batch) if one_batch
                 else F.lit(first_batch) + F.col("run_seq") - F.lit(1)).cast("long")
@@ -254,7 +256,8 @@ def _parts_per_batch(spark: SparkSession, inserted: DataFrame, batches: list[int
         F.sum("known_mass_kg").alias("mass_sum"),
         F.count("known_mass_kg").alias("mass_launches"),
         F.sum(F.col("launch_delay_seconds").cast("double")).alias("delay_sum"),
-        F.count("launch_delay_seconds").alias("delay_launches"))
+        F.count("launch_delay_seconds").alias("delay_launches"),
+        F.max("launch_ts").alias("latest_launch_ts"))
     counts = ("launches", "successes", "mass_launches", "delay_launches")
     all_batches = spark.createDataFrame([(b,) for b in batches], "load_batch bigint")
     return (all_batches.join(measured, "load_batch", "left")
@@ -263,12 +266,14 @@ def _parts_per_batch(spark: SparkSession, inserted: DataFrame, batches: list[int
 
 
 def _refresh_summary(spark: SparkSession, wh: LaunchWarehouse, batches: list[int]) -> None:
-    """Write one summary version after every batch, over everything stored
-    up to and including it; other rows of the previous version are kept."""
-    parts = wh.read(spark, "summary_parts")
-    for b in batches:
-        if wh.has_batch(spark, "summary", b):
-            continue
-        row = summary_from_parts(parts.where(F.col("load_batch") <= b).select(*PART_COLUMNS))
-        upserted = upsert_summary(wh.summary(spark), row).withColumn("load_batch", F.lit(b).cast("long"))
-        wh.append(spark, "summary", upserted, [b])
+    """Write one summary version per batch, as of the end of that batch, in
+    one job. Rows of the previous summary with another id are kept."""
+    todo = sorted(set(batches) - wh.batches(spark, "summary"))
+    if not todo:
+        return
+    history = summary_history(wh.read(spark, "summary_parts"))
+    rows = history.where(F.col("load_batch").isin(todo)).select(*SUMMARY_COLUMNS, "load_batch")
+    others = (wh.summary(spark).where(F.col("id") != SUMMARY_ID)
+              .select(*SUMMARY_COLUMNS, F.explode(F.array(*[F.lit(b).cast("long") for b in todo]))
+                      .alias("load_batch")))
+    wh.append(spark, "summary", rows.unionByName(others), todo)

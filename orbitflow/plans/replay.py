@@ -84,11 +84,16 @@ def _winners(cands: DataFrame, cursor_df: DataFrame) -> DataFrame:
     return qualifying.groupBy("id").agg(first)
 
 
+_FROM_STORED = object()
+
+
 def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
-           partitions: Optional[int] = None) -> Replay:
-    """Replay every landed run in order against ``stored`` (NULL: empty table).
+           partitions: Optional[int] = None, start_cursor=_FROM_STORED) -> Replay:
+    """Replay every landed run in order against ``stored`` (None: empty table).
 
-    ``stored`` is the stored table ``(id, launch_data, ingested_at)``.
+    ``stored`` is the stored table ``(id, launch_data, ingested_at)``; only
+    its ids are read, plus its dates when ``start_cursor`` (the cursor before
+    the first run, in epoch microseconds or None) is not given.
     """
     # Validation is the costly step and its plan is large: compute it once
     # and cut the lineage, so every result below starts from a small plan.
@@ -100,17 +105,17 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
     pages = parse_envelope(chosen_pages(landed.select(
         "page_uid", "fetch_run", "page_no", "fetched_at", "landed_at", "body")))
     runs = run_order(pages.select("fetch_run", "page_no", "fetched_at", "readable")).checkpoint(eager=True)
-    run_rows = runs.select("run_seq", "refused").collect()
-    run_seqs = sorted(int(r["run_seq"]) for r in run_rows)
-
-    if stored is not None:
-        stored_ts = launch_instants(stored)
-        start_row = stored_ts.agg(F.max(F.unix_micros("launch_ts")).alias("m")).collect()[0]
-        start = start_row["m"]
-        stored_ids = stored_ts.select("id", F.lit(True).alias("pre_stored"))
+    run_seqs = sorted(int(r["run_seq"]) for r in runs.select("run_seq").collect())
+
+    if stored is None:
+        start, stored_ids = None, None
     else:
-        start = None
-        stored_ids = None
+        if start_cursor is _FROM_STORED:
+            latest = launch_instants(stored).agg(F.max(F.unix_micros("launch_ts")).alias("m"))
+            start = latest.collect()[0]["m"]
+        else:
+            start = start_cursor
+        stored_ids = stored.select("id", F.lit(True).alias("pre_stored"))
 
     cands = (entries.where(~F.col("refused") & F.col("valid") & ~F.col("upcoming"))
              .withColumn("launch_micros", F.unix_micros("launch_ts")))
