@@ -35,7 +35,9 @@ from pyspark.sql import types as T
 from orbitflow.plans import landed_reports as LR
 from orbitflow.plans.documents import doc_json, load_columns
 from orbitflow.plans.replay import Replay, replay
-from orbitflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_ID, summary_history, summary_parts
+from orbitflow.plans.summary import (
+    MEASURED_FIELDS, SUMMARY_COLUMNS, SUMMARY_ID, summary_history, summary_parts,
+)
 from orbitflow.schema import LAUNCH_TYPE, SUMMARY_TYPE
 from orbitflow.sources.stored import typed
 
@@ -191,7 +193,7 @@ def _ensure_base_part(spark: SparkSession, wh: LaunchWarehouse) -> None:
     base = wh.base_records(spark)
     if base is None or BASE_BATCH in wh.batches(spark, "summary_parts"):
         return
-    part = summary_parts(typed(base)).withColumn("load_batch", F.lit(BASE_BATCH).cast("long"))
+    part = summary_parts(typed(base, *MEASURED_FIELDS)).withColumn("load_batch", F.lit(BASE_BATCH).cast("long"))
     wh.append(spark, "summary_parts", part, [BASE_BATCH])
 
 

@@ -36,15 +36,16 @@ def _rate(successes: str, total: str) -> F.Column:
     return F.col(successes).cast("double") * F.lit(100.0) / F.col(total)
 
 
-def _docs(records: DataFrame) -> DataFrame:
-    return typed(records).select(F.col("id").alias("launch_id"), "doc")
+def _docs(records: DataFrame, *fields: str) -> DataFrame:
+    """``(launch_id, doc)`` with only the named top-level fields parsed."""
+    return typed(records, *fields).select(F.col("id").alias("launch_id"), "doc")
 
 
 # --- yearly, per pad and per rocket counts ------------------------------------
 
 def yearly_success_rate(records: DataFrame) -> DataFrame:
     """Launches, successes and success percentage per year, by ascending year."""
-    d = _docs(records)
+    d = _docs(records, "date_utc", "success")
     return (d.groupBy(year_as_written(F.col("doc.date_utc")).alias("launch_year"))
             .agg(F.count("*").alias("total_launches"),
                  _count_true(F.col("doc.success")).alias("successful_launches"))
@@ -54,7 +55,7 @@ def yearly_success_rate(records: DataFrame) -> DataFrame:
 
 def pad_success_rate(records: DataFrame) -> DataFrame:
     """Launches, successes and success percentage per launchpad, busiest first."""
-    d = _docs(records)
+    d = _docs(records, "launchpad", "success")
     return (d.groupBy(F.col("doc.launchpad").alias("launchpad_id"))
             .agg(F.count("*").alias("total_launches"),
                  _count_true(F.col("doc.success")).alias("successful_launches"))
@@ -64,7 +65,7 @@ def pad_success_rate(records: DataFrame) -> DataFrame:
 
 def rocket_yearly_launches(records: DataFrame) -> DataFrame:
     """Launches and successes per rocket and launch year."""
-    d = _docs(records)
+    d = _docs(records, "rocket", "date_utc", "success")
     return (d.groupBy(F.col("doc.rocket").alias("rocket"),
                       year_as_written(F.col("doc.date_utc")).alias("launch_year"))
             .agg(F.count("*").alias("total_launches"),
@@ -76,7 +77,7 @@ def rocket_yearly_launches(records: DataFrame) -> DataFrame:
 
 def launch_total_mass(records: DataFrame) -> DataFrame:
     """Per launch: payload count, known-mass count and known mass (NULL if none)."""
-    d = _docs(records)
+    d = _docs(records, "launchpad", "payloads")
     masses = F.col("doc.payloads.mass_kg")
     return d.select("launch_id",
                     F.col("doc.launchpad").alias("launchpad"),
@@ -86,17 +87,23 @@ def launch_total_mass(records: DataFrame) -> DataFrame:
 
 
 def top_payload_mass(records: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` launches with the largest known payload mass (ties by id)."""
-    d = _docs(records).select(F.col("doc.name").alias("launch_name"), "launch_id",
-                              known_mass_sum(F.col("doc.payloads")).alias("total_payload_mass_kg"))
-    return (d.where(F.col("total_payload_mass_kg").isNotNull())
-            .orderBy(F.desc("total_payload_mass_kg"), F.asc("launch_id"))
-            .limit(k))
+    """The ``k`` launches with the largest known payload mass (ties by id).
+
+    Launches without a known mass sort last and are dropped after the top-k,
+    so the documents are parsed once (a filter before it would be pushed
+    below the projection and parse them twice).
+    """
+    d = _docs(records, "name", "payloads").select(
+        F.col("doc.name").alias("launch_name"), "launch_id",
+        known_mass_sum(F.col("doc.payloads")).alias("total_payload_mass_kg"))
+    return (d.orderBy(F.desc_nulls_last("total_payload_mass_kg"), F.asc("launch_id"))
+            .limit(k)
+            .where(F.col("total_payload_mass_kg").isNotNull()))
 
 
 def site_utilization(records: DataFrame) -> DataFrame:
     """Launches and mean known mass per pad, busiest first; no mass counts 0."""
-    d = _docs(records).select(F.col("doc.launchpad").alias("launchpad_id"),
+    d = _docs(records, "launchpad", "payloads").select(F.col("doc.launchpad").alias("launchpad_id"),
                               known_mass_sum(F.col("doc.payloads")).alias("mass"))
     return (d.groupBy("launchpad_id")
             .agg(F.count("*").alias("total_launches"),
@@ -106,7 +113,7 @@ def site_utilization(records: DataFrame) -> DataFrame:
 
 def flatten_payloads(records: DataFrame) -> DataFrame:
     """One row per payload of every launch, with its 0-based position."""
-    d = explode_with_pos(_docs(records), "doc.payloads", "payload_pos", "p", ["launch_id"])
+    d = explode_with_pos(_docs(records, "payloads"), "doc.payloads", "payload_pos", "p", ["launch_id"])
     return d.select("launch_id", "payload_pos",
                     F.col("p.id").alias("payload_id"), F.col("p.name").alias("payload_name"),
                     F.col("p.type").alias("type"), F.col("p.orbit").alias("orbit"),
@@ -116,7 +123,7 @@ def flatten_payloads(records: DataFrame) -> DataFrame:
 
 def payload_mass_by_orbit(records: DataFrame) -> DataFrame:
     """Payloads, known masses, their sum and mean per orbit (NULL orbit kept)."""
-    p = _docs(records).select(F.explode("doc.payloads").alias("p"))
+    p = _docs(records, "payloads").select(F.explode("doc.payloads").alias("p"))
     return (p.groupBy(F.col("p.orbit").alias("orbit"))
             .agg(F.count("*").alias("payloads"),
                  F.count("p.mass_kg").alias("known_mass"),
@@ -126,7 +133,7 @@ def payload_mass_by_orbit(records: DataFrame) -> DataFrame:
 
 def _payload_mass_by_member(records: DataFrame, list_field: str, out: str) -> DataFrame:
     """Payloads and known mass per distinct name in each payload's list."""
-    p = _docs(records).select(F.explode("doc.payloads").alias("p"))
+    p = _docs(records, "payloads").select(F.explode("doc.payloads").alias("p"))
     members = p.select(F.explode(F.array_distinct(F.col(f"p.{list_field}"))).alias(out),
                        F.col("p.mass_kg").alias("mass_kg"))
     return (members.groupBy(out)
@@ -145,7 +152,7 @@ def nationality_payload_counts(records: DataFrame) -> DataFrame:
 
 def flatten_cores(records: DataFrame) -> DataFrame:
     """One row per core; a launch without cores gives one row of NULLs."""
-    d = explode_with_pos(_docs(records), "doc.cores", "core_pos", "c", ["launch_id"], outer=True)
+    d = explode_with_pos(_docs(records, "cores"), "doc.cores", "core_pos", "c", ["launch_id"], outer=True)
     return d.select("launch_id", "core_pos",
                     F.col("c.core").alias("core_id"), F.col("c.flight").alias("flight"),
                     F.col("c.reused").alias("reused"),
@@ -157,7 +164,7 @@ def flatten_cores(records: DataFrame) -> DataFrame:
 
 def landing_outcomes_by_year(records: DataFrame) -> DataFrame:
     """Cores, landing attempts, landings and reused cores per launch year."""
-    d = _docs(records).select(year_as_written(F.col("doc.date_utc")).alias("launch_year"),
+    d = _docs(records, "date_utc", "cores").select(year_as_written(F.col("doc.date_utc")).alias("launch_year"),
                               F.explode("doc.cores").alias("c"))
     return (d.groupBy("launch_year")
             .agg(F.count("*").alias("cores"),
@@ -168,7 +175,7 @@ def landing_outcomes_by_year(records: DataFrame) -> DataFrame:
 
 def fairing_recovery_by_year(records: DataFrame) -> DataFrame:
     """Launches, launches with fairings, recovery attempts, recoveries, reuse."""
-    d = _docs(records)
+    d = _docs(records, "date_utc", "fairings")
     fr = F.col("doc.fairings")
     return (d.groupBy(year_as_written(F.col("doc.date_utc")).alias("launch_year"))
             .agg(F.count("*").alias("launches"),
@@ -181,7 +188,7 @@ def fairing_recovery_by_year(records: DataFrame) -> DataFrame:
 def flatten_failures(records: DataFrame) -> DataFrame:
     """One row per recorded failure: time and altitude when JSON integers,
     reason when a JSON string."""
-    d = explode_with_pos(_docs(records), "doc.failures", "failure_pos", "f", ["launch_id"])
+    d = explode_with_pos(_docs(records, "failures"), "doc.failures", "failure_pos", "f", ["launch_id"])
     def field(name):
         return F.try_variant_get("f", f"$.{name}", "variant")
     return d.select("launch_id", "failure_pos",
@@ -197,7 +204,7 @@ def crew_launch_counts(records: DataFrame) -> DataFrame:
     whose ``crew`` is a JSON string. A member named twice in one launch counts
     once.
     """
-    d = _docs(records).select("launch_id", F.explode("doc.crew").alias("m"))
+    d = _docs(records, "crew").select("launch_id", F.explode("doc.crew").alias("m"))
     member = F.coalesce(json_string(F.col("m")),
                         json_string(F.try_variant_get("m", "$.crew", "variant")))
     role = json_string(F.try_variant_get("m", "$.role", "variant"))
@@ -212,7 +219,7 @@ def crew_launch_counts(records: DataFrame) -> DataFrame:
 
 def launch_name_collisions(records: DataFrame) -> DataFrame:
     """Names held by more than one stored launch, compared exactly."""
-    d = _docs(records).select("launch_id", F.col("doc.name").alias("name"))
+    d = _docs(records, "name").select("launch_id", F.col("doc.name").alias("name"))
     return (d.groupBy("name").agg(F.count("launch_id").alias("launches"))
             .where(F.col("launches") > 1))
 
@@ -222,7 +229,7 @@ def launch_name_collisions(records: DataFrame) -> DataFrame:
 def parse_launch_instants(records: DataFrame) -> DataFrame:
     """Per launch: the launch instant, whether its text carries a zone, and
     the static-fire instant."""
-    d = _docs(records)
+    d = _docs(records, "date_utc", "static_fire_date_utc")
     return d.select("launch_id",
                     parse_instant(F.col("doc.date_utc")).alias("launch_ts"),
                     zone_flag(F.col("doc.date_utc")).alias("date_has_offset"),
@@ -230,7 +237,7 @@ def parse_launch_instants(records: DataFrame) -> DataFrame:
 
 
 def _positive_delays(records: DataFrame) -> DataFrame:
-    d = _docs(records).select(
+    d = _docs(records, "date_utc", "static_fire_date_utc").select(
         F.substring("doc.date_utc", 1, 4).try_cast("bigint").alias("launch_year"),
         parse_instant(F.col("doc.date_utc")).alias("launch_ts"),
         parse_instant(F.col("doc.static_fire_date_utc")).alias("fire_ts"))
@@ -262,7 +269,7 @@ def approx_delay_median_by_year(records: DataFrame, accuracy: int = 10000) -> Da
 def launch_delay_audit(records: DataFrame) -> DataFrame:
     """Launches whose stored delay differs from the delay recomputed from
     their date texts (a NULL on one side only counts as a difference)."""
-    d = _docs(records).select(
+    d = _docs(records, "date_utc", "static_fire_date_utc", "launch_delay_seconds").select(
         "launch_id",
         F.col("doc.launch_delay_seconds").alias("stored_delay"),
         launch_delay_seconds(F.col("doc.date_utc"), F.col("doc.static_fire_date_utc")).alias("recomputed_delay"))
@@ -271,7 +278,7 @@ def launch_delay_audit(records: DataFrame) -> DataFrame:
 
 def high_water_mark(records: DataFrame) -> DataFrame:
     """The load cursor: latest stored launch instant, and its ISO text."""
-    d = _docs(records).select(parse_instant(F.col("doc.date_utc")).alias("ts"))
+    d = _docs(records, "date_utc").select(parse_instant(F.col("doc.date_utc")).alias("ts"))
     return d.agg(F.max("ts").alias("cursor")).select("cursor", iso_text(F.col("cursor")).alias("cursor_text"))
 
 
@@ -285,7 +292,7 @@ def approx_distinct_customers_by_year(records: DataFrame, lg_config_k: int = 12)
     beyond that. Sketches are built per partition and merged, so a year with
     a large share of rows is combined before the shuffle.
     """
-    d = _docs(records).select(year_as_written(F.col("doc.date_utc")).alias("launch_year"),
+    d = _docs(records, "date_utc", "payloads").select(year_as_written(F.col("doc.date_utc")).alias("launch_year"),
                               F.explode("doc.payloads").alias("p"))
     members = d.select("launch_year", F.explode("p.customers").alias("customer"))
     sketches = members.groupBy("launch_year").agg(

@@ -25,6 +25,9 @@ SUMMARY_COLUMNS = ("id", "total_launches", "successful_launches", "average_paylo
 PART_COLUMNS = ("launches", "successes", "mass_sum", "mass_launches", "delay_sum", "delay_launches",
                 "latest_launch_ts")
 
+# Top-level document fields the summary reads.
+MEASURED_FIELDS = ("date_utc", "success", "payloads", "launch_delay_seconds")
+
 
 def _measures(docs: DataFrame) -> DataFrame:
     return docs.select(
@@ -36,7 +39,7 @@ def _measures(docs: DataFrame) -> DataFrame:
 
 def summary_metrics(records: DataFrame) -> DataFrame:
     """The summary row computed over the whole stored table."""
-    m = _measures(typed(records))
+    m = _measures(typed(records, *MEASURED_FIELDS))
     return m.agg(
         F.lit(SUMMARY_ID).cast("int").alias("id"),
         F.count("*").alias("total_launches"),

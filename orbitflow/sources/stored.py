@@ -1,23 +1,37 @@
 """The stored launch table: ``(id, launch_data, ingested_at)``.
 
 ``launch_data`` is the normalised document as JSON text. Reports read it
-through :func:`typed`, which parses it with the launch schema; Catalyst prunes
-that schema to the fields a query uses, so a two-field report does not build
-the whole record.
+through :func:`typed`, which parses it with the launch schema cut to the
+fields a report uses, so a two-field report does not build the whole record.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orbitflow.functions.instants import parse_instant
 from orbitflow.schema import LAUNCH_TYPE
 
 
-def typed(records: DataFrame) -> DataFrame:
-    """Stored launches with ``doc``, the typed record, beside the raw columns."""
-    return records.withColumn("doc", F.from_json("launch_data", LAUNCH_TYPE))
+def launch_schema(*fields: str) -> T.StructType:
+    """The launch schema cut to the named top-level fields (all when none)."""
+    if not fields:
+        return LAUNCH_TYPE
+    unknown = set(fields) - set(LAUNCH_TYPE.fieldNames())
+    if unknown:
+        raise ValueError(f"not launch fields: {sorted(unknown)}")
+    return T.StructType([f for f in LAUNCH_TYPE.fields if f.name in fields])
+
+
+def typed(records: DataFrame, *fields: str) -> DataFrame:
+    """Stored launches with ``doc``, the typed record, beside the raw columns.
+
+    Naming ``fields`` parses only those top-level fields: the JSON text is
+    still scanned once, but nothing else is built.
+    """
+    return records.withColumn("doc", F.from_json("launch_data", launch_schema(*fields)))
 
 
 def launch_instants(records: DataFrame) -> DataFrame:
