@@ -69,6 +69,14 @@ def nationality_payload_counts(spark, folder):
     return R.nationality_payload_counts(_records(spark, folder))
 
 
+def manufacturer_payload_mass(spark, folder):
+    return R.manufacturer_payload_mass(_records(spark, folder))
+
+
+def orbit_mass_by_year(spark, folder):
+    return R.orbit_mass_by_year(_records(spark, folder))
+
+
 def landing_outcomes_by_year(spark, folder):
     return R.landing_outcomes_by_year(_records(spark, folder))
 

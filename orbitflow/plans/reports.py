@@ -148,6 +148,20 @@ def nationality_payload_counts(records: DataFrame) -> DataFrame:
     return _payload_mass_by_member(records, "nationalities", "nationality")
 
 
+def manufacturer_payload_mass(records: DataFrame) -> DataFrame:
+    """Payloads and known payload mass per manufacturer name."""
+    return _payload_mass_by_member(records, "manufacturers", "manufacturer")
+
+
+def orbit_mass_by_year(records: DataFrame) -> DataFrame:
+    """Payloads, known masses and their sum per launch year and orbit."""
+    p = _docs(records, "date_utc", "payloads").select(
+        year_as_written(F.col("doc.date_utc")).alias("launch_year"), F.explode("doc.payloads").alias("p"))
+    return (p.groupBy("launch_year", F.col("p.orbit").alias("orbit"))
+            .agg(F.count("*").alias("payloads"), F.count("p.mass_kg").alias("known_mass"),
+                 F.sum("p.mass_kg").alias("total_mass_kg")))
+
+
 # --- cores, fairings, failures, crew ---------------------------------------------
 
 def flatten_cores(records: DataFrame) -> DataFrame:
