@@ -17,7 +17,8 @@ Nested faults are reported only inside objects that exist, with paths such as
 
 The plan is staged so that every sub-expression is computed once and later
 stages read it as a column: (1) the variant of every field outside lists,
-(2) its JSON type, and the checks of list fields, (3) coerced values,
+(2) its JSON type (or whether it is an object), and the checks of list
+fields, (3) coerced values,
 (4) faults and the typed record. Inside list elements, which run as lambdas,
 each element's fields and types are bound once in the same way. Keeping the
 expression trees small matters as much as row speed: planning cost grows
@@ -68,8 +69,10 @@ def _problem(raw: Column, required: bool, ok: Column) -> Column:
     return F.when(~absent & ~is_null & ~ok, F.lit("wrong type"))
 
 
-def _is_object_type(t: Column) -> Column:
-    return F.coalesce(t.startswith("OBJECT"), F.lit(False))
+def _is_object(v: Column) -> Column:
+    """Whether a variant is a JSON object. A cast to a one-field struct
+    answers this without building the type of the whole value."""
+    return F.try_variant_get(v, "$", "struct<`__probe`: variant>").isNotNull()
 
 
 # --- list fields (lambdas) -------------------------------------------------------
@@ -98,7 +101,7 @@ def _element(e: Column, element: Field, path: Column) -> Column:
 def _object_element(e: Column, f: Field, path: Column) -> Column:
     """An object element: its fields and their types are bound once."""
     children = list(f.fields)
-    bound = [e.alias("raw"), _is_object_type(coerce.type_of(e)).alias("o")]
+    bound = [e.alias("raw"), _is_object(e).alias("o")]
     for i, c in enumerate(children):
         v = F.try_variant_get(e, f"$.{c.name}", "variant")
         bound.append(v.alias(f"v{i}"))
@@ -198,7 +201,7 @@ def _doc_value(f: Field, path: str) -> Column:
     if f.kind == "list":
         return F.col(f"_r_{key}.v")
     children = [_doc_value(c, f"{path}.{c.name}").alias(c.name) for c in f.fields]
-    return F.when(_is_object_type(F.col(f"_t_{key}")), F.struct(*children))
+    return F.when(F.col(f"_o_{key}"), F.struct(*children))
 
 
 _STAGES: dict = {}
@@ -228,6 +231,8 @@ def _stages(entry: str) -> list[list[Column]]:
         v = F.col(f"_v_{n.key}")
         if n.field.kind == "list":
             typed.append(_list(v, n.field, F.lit(n.path)).alias(f"_r_{n.key}"))
+        elif n.field.kind == "object":
+            typed.append(_is_object(v).alias(f"_o_{n.key}"))
         elif n.field.kind != "any":
             typed.append(coerce.type_of(v).alias(f"_t_{n.key}"))
     # Stage 3: coerced scalar values.
@@ -240,12 +245,12 @@ def _stages(entry: str) -> list[list[Column]]:
     single, lists = [], []
     for n in NODES:
         v, k = F.col(f"_v_{n.key}"), n.key
-        gate = F.lit(True) if n.parent is None else _is_object_type(F.col("_t_" + n.parent.replace(".", "__")))
+        gate = F.lit(True) if n.parent is None else F.col("_o_" + n.parent.replace(".", "__"))
         if n.field.kind == "list":
             lists.append(F.when(gate, F.col(f"_r_{k}.f")).otherwise(_no_faults()))
             continue
         ok = (F.col(f"_x_{k}").isNotNull() if n.field.kind in coerce.COERCERS
-              else _is_object_type(F.col(f"_t_{k}")))
+              else F.col(f"_o_{k}"))
         problem = _problem(v, n.field.required, ok)
         single.append(F.when(gate & problem.isNotNull(), _fault(F.lit(n.path), problem)))
         if n.path == "date_utc":

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orbitflow.functions.instants import launch_delay_seconds, parse_instant
 from orbitflow.operators.nested import known_mass_sum
 from orbitflow.operators.validate import validate
+from orbitflow.session import checkpointed
 from orbitflow.sources.landed import landed_entries
 
 JSON_WITH_NULLS = {"ignoreNullFields": "false"}
@@ -25,21 +26,30 @@ def doc_json(doc: Column) -> Column:
     return F.to_json(doc, JSON_WITH_NULLS)
 
 
-def typed_entries(landed: DataFrame) -> DataFrame:
+def typed_entries(landed: DataFrame, materialize: bool = True) -> DataFrame:
     """Every landed entry of the chosen pages, validated and typed.
 
     Adds to the entry columns: ``is_object``, ``faults``, ``valid``, ``doc``
     (the normalised record, NULL unless valid), and flat columns ``id``,
-    ``upcoming``, ``date_utc`` and ``launch_ts`` read from it.
+    ``upcoming``, ``date_utc`` and ``launch_ts`` read from it. The entry
+    variant itself is dropped.
+
+    With ``materialize`` the result is checkpointed under the session's
+    checkpoint directory. Validation is the costly step: without the
+    checkpoint, a filter on ``valid`` would be pushed below the projections
+    and validate every entry twice, and every plan built on the result would
+    carry (and plan) the whole validation again.
     """
     checked = validate(landed_entries(landed))
     doc = normalised(F.col("doc"))
-    return (checked
-            .withColumn("doc", F.when(F.col("valid"), doc))
-            .withColumn("id", F.col("doc.id"))
-            .withColumn("upcoming", F.col("doc.upcoming"))
-            .withColumn("date_utc", F.col("doc.date_utc"))
-            .withColumn("launch_ts", parse_instant(F.col("doc.date_utc"))))
+    typed = (checked
+             .withColumn("doc", F.when(F.col("valid"), doc))
+             .withColumn("id", F.col("doc.id"))
+             .withColumn("upcoming", F.col("doc.upcoming"))
+             .withColumn("date_utc", F.col("doc.date_utc"))
+             .withColumn("launch_ts", parse_instant(F.col("doc.date_utc")))
+             .drop("entry_v"))
+    return checkpointed(typed) if materialize else typed
 
 
 def load_columns(doc: Column) -> list[Column]:

@@ -230,19 +230,23 @@ def duplicate_deliveries(r: Replay, stored: DataFrame) -> DataFrame:
 
 def revision_conflicts(r: Replay, stored: DataFrame) -> DataFrame:
     """Per stored id, later deliveries whose content differs from the stored
-    version (compared as JSON values, ignoring launch_delay_seconds)."""
+    version (compared as JSON values, ignoring launch_delay_seconds).
 
+    Only stored documents whose id was delivered again are parsed: the
+    stored table is first cut to those ids with a semi-join on its id column.
+    """
     def comparable(doc):
         return F.to_json(doc.dropFields("launch_delay_seconds"), {"ignoreNullFields": "false"})
 
-    base = typed(stored).select("id", comparable(F.col("doc")).alias("stored_doc"))
-    new = r.inserted.select("id", comparable(F.col("doc")).alias("stored_doc"))
-    versions = base.unionByName(new)
     deliveries = (r.entries.where(~F.col("refused") & F.col("valid"))
                   .join(r.inserted.select("fetch_run", "page_no", "pos", F.lit(True).alias("won")),
                         KEY, "left")
                   .where(F.col("won").isNull())
                   .select("id", "fetch_run", comparable(F.col("doc")).alias("delivered_doc")))
+    redelivered = stored.join(deliveries.select("id").distinct(), "id", "left_semi")
+    base = typed(redelivered).select("id", comparable(F.col("doc")).alias("stored_doc"))
+    new = r.inserted.select("id", comparable(F.col("doc")).alias("stored_doc"))
+    versions = base.unionByName(new)
     conflicts = deliveries.join(versions, "id").where(F.col("delivered_doc") != F.col("stored_doc"))
     return conflicts.groupBy("id").agg(F.count("*").alias("conflicts"),
                                        F.countDistinct("fetch_run").alias("runs"))

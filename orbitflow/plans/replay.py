@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbitflow.plans.documents import load_columns, typed_entries
+from orbitflow.session import checkpointed
 from orbitflow.sources.landed import ENTRY_KEY, chosen_pages, parse_envelope, run_order
-from orbitflow.session import checkpoint_root
 from orbitflow.sources.stored import launch_instants
 
 OUTCOMES = ("refused", "rejected", "upcoming", "late", "duplicate", "inserted")
@@ -95,16 +95,15 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
     its ids are read, plus its dates when ``start_cursor`` (the cursor before
     the first run, in epoch microseconds or None) is not given.
     """
-    # Validation is the costly step and its plan is large: compute it once
-    # and cut the lineage, so every result below starts from a small plan.
-    checkpoint_root(spark)
-    entries = typed_entries(landed).drop("entry_v").checkpoint(eager=True)
+    # Validated once and checkpointed, so every result below starts from a
+    # small plan.
+    entries = typed_entries(landed)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # Runs come from the pages, so runs whose pages hold no entries count too.
     pages = parse_envelope(chosen_pages(landed.select(
         "page_uid", "fetch_run", "page_no", "fetched_at", "landed_at", "body")))
-    runs = run_order(pages.select("fetch_run", "page_no", "fetched_at", "readable")).checkpoint(eager=True)
+    runs = checkpointed(run_order(pages.select("fetch_run", "page_no", "fetched_at", "readable")))
     run_seqs = sorted(int(r["run_seq"]) for r in runs.select("run_seq").collect())
 
     if stored is None:
@@ -125,9 +124,8 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
         cands = cands.withColumn("pre_stored", F.lit(None).cast("boolean"))
     # Fixed here, before anything is appended: later reads of the stored
     # table must not see this load's own rows.
-    cands = (cands.withColumn("pre_stored", F.coalesce("pre_stored", F.lit(False)))
-                  .repartition(n_parts, "id")
-                  .checkpoint(eager=True))
+    cands = checkpointed(cands.withColumn("pre_stored", F.coalesce("pre_stored", F.lit(False)))
+                         .repartition(n_parts, "id"))
 
     fresh = cands.where(~F.col("pre_stored")).select("id", "run_seq", "page_no", "pos",
                                                      "launch_ts", "launch_micros")

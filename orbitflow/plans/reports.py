@@ -250,22 +250,31 @@ def parse_launch_instants(records: DataFrame) -> DataFrame:
                     parse_instant(F.col("doc.static_fire_date_utc")).alias("static_fire_ts"))
 
 
-def _positive_delays(records: DataFrame) -> DataFrame:
+def _delay_hours(records: DataFrame) -> DataFrame:
+    """``(launch_year, delay_hours)`` per launch: whole hours from static fire
+    to launch when the gap is positive, else NULL.
+
+    Reports drop the NULLs in their aggregates rather than with a filter: a
+    filter here would be pushed below the projection and parse every
+    document a second time.
+    """
     d = _docs(records, "date_utc", "static_fire_date_utc").select(
         F.substring("doc.date_utc", 1, 4).try_cast("bigint").alias("launch_year"),
         parse_instant(F.col("doc.date_utc")).alias("launch_ts"),
         parse_instant(F.col("doc.static_fire_date_utc")).alias("fire_ts"))
-    return (d.where(F.col("launch_ts").isNotNull() & F.col("fire_ts").isNotNull()
-                    & (F.col("launch_ts") > F.col("fire_ts")))
-            .select("launch_year", hours_between(F.col("launch_ts"), F.col("fire_ts")).alias("delay_hours")))
+    positive = F.col("launch_ts") > F.col("fire_ts")
+    return d.select("launch_year",
+                    F.when(positive, hours_between(F.col("launch_ts"), F.col("fire_ts"))).alias("delay_hours"))
 
 
 def yearly_delay(records: DataFrame) -> DataFrame:
     """Mean and maximum whole hours from static fire to launch, per year,
-    over positive gaps only."""
-    return (_positive_delays(records).groupBy("launch_year")
+    over positive gaps only; years without one have no row."""
+    return (_delay_hours(records).groupBy("launch_year")
             .agg(F.avg("delay_hours").alias("average_delay_hours"),
-                 F.max("delay_hours").alias("max_delay_hours"))
+                 F.max("delay_hours").alias("max_delay_hours"),
+                 F.count("delay_hours").alias("_n"))
+            .where(F.col("_n") > 0).drop("_n")
             .orderBy(F.asc_nulls_last("launch_year")))
 
 
@@ -274,9 +283,10 @@ def approx_delay_median_by_year(records: DataFrame, accuracy: int = 10000) -> Da
 
     The sketch's rank error is at most ``launches / accuracy`` positions.
     """
-    return (_positive_delays(records).groupBy("launch_year")
-            .agg(F.count("*").alias("launches"),
+    return (_delay_hours(records).groupBy("launch_year")
+            .agg(F.count("delay_hours").alias("launches"),
                  F.percentile_approx("delay_hours", 0.5, accuracy).cast("long").alias("median_delay_hours"))
+            .where(F.col("launches") > 0)
             .orderBy(F.asc_nulls_last("launch_year")))
 
 

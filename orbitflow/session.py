@@ -86,3 +86,19 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="orbitflow")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint directory.
+
+    A reliable checkpoint runs the plan for its count and again to write its
+    files; caching first makes the write read the cached rows instead. The
+    cache is released once the files exist, and the result keeps the
+    partitioning of ``df``.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
