@@ -39,6 +39,7 @@ from orbitflow.plans.summary import (
     MEASURED_FIELDS, SUMMARY_COLUMNS, SUMMARY_ID, summary_history, summary_parts,
 )
 from orbitflow.schema import LAUNCH_TYPE, SUMMARY_TYPE
+from orbitflow.session import checkpointed
 from orbitflow.sources.stored import typed
 
 log = logging.getLogger(__name__)
@@ -217,6 +218,10 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
     start = parts_before.agg(F.max(F.unix_micros("latest_launch_ts")).alias("m")).collect()[0]["m"]
     empty = wh.base is None and not any(b < first_batch for b in wh.batches(spark, "stored"))
     r = replay(spark, landed, None if empty else stored_before, start_cursor=start)
+    # Every table below reads the outcomes or the inserted launches; compute
+    # each once.
+    r.outcomes = checkpointed(r.outcomes)
+    r.inserted = checkpointed(r.inserted)
 
     batch_of = (F.lit(first_batch) if one_batch
                 else F.lit(first_batch) + F.col("run_seq") - F.lit(1)).cast("long")

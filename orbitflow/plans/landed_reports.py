@@ -73,8 +73,12 @@ def late_landed_pages(spark: SparkSession, landed: DataFrame) -> DataFrame:
 # --- validation --------------------------------------------------------------------
 
 def typed_parse(landed: DataFrame) -> DataFrame:
-    """Validity and typed key fields of every entry (NULL when invalid)."""
-    t = typed_entries(landed)
+    """Validity and typed key fields of every entry (NULL when invalid).
+
+    One projection with no filter: nothing is validated twice, so the
+    entries are not materialised first.
+    """
+    t = typed_entries(landed, materialize=False)
     return t.select(*KEY, "valid", F.col("doc.id").alias("id"), F.col("doc.name").alias("name"),
                     F.col("doc.flight_number").alias("flight_number"), F.col("doc.net").alias("net"),
                     F.col("doc.upcoming").alias("upcoming"), F.col("doc.date_unix").alias("date_unix"))
