@@ -159,13 +159,13 @@ class LaunchWarehouse:
     def summary(self, spark: SparkSession) -> DataFrame:
         """The current summary table: the latest version written, else the
         base summary, else no rows."""
-        versions = self.read(spark, "summary")
-        latest = versions.agg(F.max("load_batch").alias("load_batch"))
-        current = versions.join(latest, "load_batch").select(*SUMMARY_COLUMNS)
-        if self.base_summary is None:
-            return current
-        old = spark.read.parquet(self.base_summary).select(*SUMMARY_COLUMNS)
-        return _or_else(current, old)
+        written = self.batches(spark, "summary")
+        if written:
+            latest = max(written)
+            return self.read(spark, "summary").where(F.col("load_batch") == latest).select(*SUMMARY_COLUMNS)
+        if self.base_summary is not None:
+            return spark.read.parquet(self.base_summary).select(*SUMMARY_COLUMNS)
+        return spark.createDataFrame([], SUMMARY_TYPE)
 
     def append(self, spark: SparkSession, table: str, df: DataFrame, batches: list[int]) -> None:
         """Append rows of the given batches whose partition is still absent."""
@@ -184,11 +184,6 @@ def loaded_launches(spark: SparkSession, wh: LaunchWarehouse) -> DataFrame:
     return wh.read(spark, "stored").select("id", "fetch_run", *load_columns(doc))
 
 
-def _or_else(current: DataFrame, fallback: DataFrame) -> DataFrame:
-    """``current`` when it has rows, else ``fallback``; both are one-row tables."""
-    return current if current.limit(1).count() else fallback
-
-
 def _ensure_base_part(spark: SparkSession, wh: LaunchWarehouse) -> None:
     """Summary part of the base table, computed once per warehouse."""
     base = wh.base_records(spark)
