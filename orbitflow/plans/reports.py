@@ -311,19 +311,25 @@ def high_water_mark(records: DataFrame) -> DataFrame:
 def approx_distinct_customers_by_year(records: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct customer names per launch year, and exact payloads.
 
-    Uses an HLL sketch per year; the sketch counts exactly while it holds few
-    values and has a relative error near ``1.04 / sqrt(2 ** lg_config_k)``
-    beyond that. Sketches are built per partition and merged, so a year with
-    a large share of rows is combined before the shuffle.
+    One pass: each payload becomes one row per customer name (one row with a
+    NULL name when it has none), so the same aggregation counts payloads
+    exactly (their first rows) and feeds the names to an HLL sketch. The
+    sketch counts exactly while it holds few values and has a relative error
+    near ``1.04 / sqrt(2 ** lg_config_k)`` beyond that. Sketches are built
+    per partition and merged, so a year with a large share of rows is
+    combined before the shuffle.
     """
-    d = _docs(records, "date_utc", "payloads").select(year_as_written(F.col("doc.date_utc")).alias("launch_year"),
-                              F.explode("doc.payloads").alias("p"))
-    members = d.select("launch_year", F.explode("p.customers").alias("customer"))
-    sketches = members.groupBy("launch_year").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_config_k)).alias("distinct_customers"))
-    payloads = d.groupBy("launch_year").agg(F.count("*").alias("payloads"))
-    return (sketches.join(payloads, "launch_year")
-            .select("launch_year", F.col("distinct_customers").cast("long"), "payloads"))
+    d = _docs(records, "date_utc", "payloads").select(
+        year_as_written(F.col("doc.date_utc")).alias("launch_year"), F.explode("doc.payloads").alias("p"))
+    names = d.select("launch_year", F.posexplode_outer("p.customers").alias("pos", "customer"))
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_year = names.groupBy("launch_year").agg(
+        F.count(F.when(first_row, 1)).alias("payloads"),
+        F.count("customer").alias("_names"),
+        F.hll_sketch_agg("customer", lg_config_k).alias("_sketch"))
+    return (per_year.where(F.col("_names") > 0)
+            .select("launch_year", F.hll_sketch_estimate("_sketch").cast("long").alias("distinct_customers"),
+                    "payloads"))
 
 
 # --- JSON text ------------------------------------------------------------------------
