@@ -112,12 +112,13 @@ def drop_upcoming(landed: DataFrame) -> DataFrame:
 
 def newer_than_cursor(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """drop_upcoming entries dated strictly after the stored table's cursor
-    (all of them when the table is empty). One cursor for the whole input."""
-    cursor = launch_instants(stored).agg(F.max("launch_ts").alias("cursor"))
+    (all of them when the table is empty). One cursor for the whole input;
+    it is one value, read first and applied as a literal."""
+    latest = launch_instants(stored).agg(F.max(F.unix_micros("launch_ts")).alias("m")).collect()[0]["m"]
     t = typed_entries(landed).where(F.col("valid") & ~F.col("upcoming"))
-    return (t.join(F.broadcast(cursor), how="left")
-            .where(F.col("cursor").isNull() | (F.col("launch_ts") > F.col("cursor")))
-            .select(*KEY, "id", "launch_ts"))
+    if latest is not None:
+        t = t.where(F.unix_micros("launch_ts") > F.lit(latest))
+    return t.select(*KEY, "id", "launch_ts")
 
 
 def source_since(landed: DataFrame, since: str = "2025-06-01T00:00:00Z") -> DataFrame:
