@@ -220,7 +220,7 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
 
     batch_of = (F.lit(first_batch) if one_batch
                 else F.lit(first_batch) + F.col("run_seq") - F.lit(1)).cast("long")
-    run_batches = r.runs.select("fetch_run", "run_seq", "refused", batch_of.alias("load_batch")).collect()
+    run_batches = r.run_table.select("fetch_run", "run_seq", "refused", batch_of.alias("load_batch")).collect()
     batches = sorted({int(x["load_batch"]) for x in run_batches})
     for x in run_batches:
         if x["refused"]:

@@ -54,6 +54,7 @@ class Replay:
     inserted: DataFrame     # one row per inserted launch, with its document
     candidates: DataFrame   # valid, past-launch entries of loadable runs
     iterations: int
+    run_table: DataFrame    # one row per run: order and refusal (materialized)
 
 
 def _entry_order(prefix: str = "") -> F.Column:
@@ -187,4 +188,4 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
                             .otherwise(F.greatest("cursor_before", "run_latest")))
                 .drop("run_latest"))
     return Replay(entries=entries, runs=runs_out, outcomes=outcomes, inserted=inserted,
-                  candidates=cands, iterations=iterations)
+                  candidates=cands, iterations=iterations, run_table=runs)
