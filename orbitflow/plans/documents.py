@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orbitflow.functions.instants import launch_delay_seconds, parse_instant
 from orbitflow.operators.nested import known_mass_sum
 from orbitflow.operators.validate import validate
-from orbitflow.session import checkpointed
+from orbitflow.session import saved
 from orbitflow.sources.landed import landed_entries
 
 JSON_WITH_NULLS = {"ignoreNullFields": "false"}
@@ -34,8 +34,8 @@ def typed_entries(landed: DataFrame, materialize: bool = True) -> DataFrame:
     ``upcoming``, ``date_utc`` and ``launch_ts`` read from it. The entry
     variant itself is dropped.
 
-    With ``materialize`` the result is checkpointed under the session's
-    checkpoint directory. Validation is the costly step: without the
+    With ``materialize`` the result is saved as a table under the session's
+    checkpoint directory and read back. Validation is the costly step: without the
     checkpoint, a filter on ``valid`` would be pushed below the projections
     and validate every entry twice, and every plan built on the result would
     carry (and plan) the whole validation again.
@@ -49,7 +49,7 @@ def typed_entries(landed: DataFrame, materialize: bool = True) -> DataFrame:
              .withColumn("date_utc", F.col("doc.date_utc"))
              .withColumn("launch_ts", parse_instant(F.col("doc.date_utc")))
              .drop("entry_v"))
-    return checkpointed(typed) if materialize else typed
+    return saved(typed, "entries") if materialize else typed
 
 
 def load_columns(doc: Column) -> list[Column]:

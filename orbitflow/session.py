@@ -102,3 +102,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a parquet table under the checkpoint directory
+    and read back: a lineage cut that reads back columnar and compressed.
+    Unlike :func:`checkpointed`, the partitioning of ``df`` is not kept."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
