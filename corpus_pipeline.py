@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitflow.llm import queries
+from pyspark.sql import functions as F
+
+from orbitflow.llm import contamination, mixture, near_copies, queries, repeated_lines
 from orbitflow.session import read_table, saved
 
 
@@ -18,12 +20,43 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return queries.in_known_language(docs)
 
 
-STAGES = [("language", keep_known_languages)]
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first copy of each passage that repeats; drop documents with nothing left."""
+    shorter = repeated_lines.drop_repeated_lines(docs)
+    left = shorter.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_copies.drop_near_copies(docs)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    return contamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or leave out documents so that the sources meet their targets. A
+    document taken twice is two rows, numbered by ``copy``."""
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    return mixture.mix_sources(docs).where("copies > 0").select("row.*", copies)
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("repeated lines", drop_repeated_lines),
+    ("near copies", drop_near_copies),
+    ("benchmark", drop_contaminated),
+    ("mixture", mix_sources),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The training mix made from the documents of ``folder``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name)
+        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitflow.llm import language, repetition, toxicity
-from orbitflow.session import read_table
+from orbitflow.llm import (chat, contamination, language, mixture, near_copies, repeated_lines, repetition,
+                           token_files, toxicity)
+from orbitflow.llm.tokens import Tokenizer
+from orbitflow.session import read_table, saved, ship_package, work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -52,5 +54,43 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose language can be told: they have a letter, and one
     language is likelier than all others together."""
+    ship_package(documents.sparkSession)
     judged = documents.withColumn("found_language", language.language_of(F.col("text"), language_model(documents)))
     return judged.where("found_language.score >= 0.5").drop("found_language")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of every document, and its source's target."""
+    mixed = mixture.mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    found = contamination.find_contamination(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                             read_table(spark, folder, "benchmark"))
+    return found.select("document.id", "item_id", "share", "verbatim").withColumnRenamed("id", "doc_id")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without later copies of repeated runs of lines."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of exact and near copies of every document, named by its smallest doc_id."""
+    return near_copies.group_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Checksums of what formatting keeps of every conversation, read back from the formatted text."""
+    windows = saved(chat.format_conversations(conversations, Tokenizer(tokenizer_file("byte_bpe_50k.tiktoken"))), "chat")
+    return chat.digests(windows)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, counted in flat token files written from the texts."""
+    tokenizer, files = Tokenizer(tokenizer_file("byte_bpe_50k.tiktoken")), work_dir(spark, "tokens")
+    order = token_files.write_token_files(read_table(spark, folder, "documents"), files, tokenizer)
+    counts = token_files.count_tokens(spark, files, order, tokenizer.end)
+    return order.join(counts, ["file", "nth"]).select("doc_id", "file", "start", "n_tokens")
