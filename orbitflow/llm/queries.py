@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitflow.llm import (chat, contamination, language, mixture, near_copies, repeated_lines, repetition,
-                           token_files, toxicity)
+                           substrings, token_files, toxicity)
 from orbitflow.llm.tokens import Tokenizer
 from orbitflow.session import read_table, saved, ship_package, work_dir
 
@@ -94,3 +94,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     order = token_files.write_token_files(read_table(spark, folder, "documents"), files, tokenizer)
     counts = token_files.count_tokens(spark, files, order, tokenizer.end)
     return order.join(counts, ["file", "nth"]).select("doc_id", "file", "start", "n_tokens")
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere."""
+    kept = substrings.remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
