@@ -129,12 +129,13 @@ def fit(labelled: DataFrame, pieces: list[str], documents_per_language: int = 60
 
     About ``documents_per_language`` whole texts of each language are used,
     picked by a hash of the text; rows without text or lang are left out. Spark
-    counts their words and the driver fits on those counts.
+    counts their words and the driver fits on those counts. Without any such row
+    the model knows no language, and every text is undetermined.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(Pieces(pieces), [], np.zeros((len(pieces) + 1, 0)))
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for k in languages
                            for x in (k, min(1.0, documents_per_language / sizes[k]))])[F.col("lang")]
@@ -175,6 +176,9 @@ def _predict(model: LanguageModel, remember: int):
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         memory = WordMemory(model.word_scores, len(model.languages), remember)
         for batch in batches:
+            if not model.languages:
+                yield pd.DataFrame({"lang_pred": [UNDETERMINED] * len(batch), "score": np.zeros(len(batch))})
+                continue
             texts = [t if t is not None and any(map(str.isalpha, t)) else "" for t in batch]
             totals = np.concatenate([np.zeros((0, len(model.languages)))] + [
                 memory.sums(texts[part]) for part in slices(texts)])

@@ -157,11 +157,12 @@ def fit(labelled: DataFrame, documents_per_class: int = 1500, **settings) -> Tox
     About ``documents_per_class`` whole texts of each class, picked by a hash of
     the text, come to the driver and are trained on with the ``settings`` of
     :func:`train`. Rows with a null or wordless text or another label are left out.
+    Without texts of both classes there is nothing to learn, and all score 0.
     """
     rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if set(sizes) != {0, 1}:
-        raise ValueError("both toxic and other labelled texts are needed")
+        return ToxicityModel(np.zeros(BUCKETS), -np.inf)
     share = F.when(F.col("toxic") == 1, documents_per_class / sizes[1]).otherwise(documents_per_class / sizes[0])
     sample = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
               .toPandas().sort_values(["text", "toxic"]))
