@@ -24,7 +24,6 @@ at once.
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import dataclass
 from typing import Optional
 
@@ -97,9 +96,18 @@ PARTS_TYPE = T.StructType([
 SUMMARY_VERSIONS_TYPE = T.StructType([*SUMMARY_TYPE.fields, T.StructField("load_batch", T.LongType(), True)])
 
 # The base table's own summary part is kept under this batch number.
-BASE_BATCH = -1
+#: Batch numbers are handed out once: an attempt that fails leaves a gap.
+ATTEMPTS_TYPE = T.StructType([T.StructField("last_batch", T.LongType(), True)])
 
-_BATCH_DIR = re.compile(r"/load_batch=(-?\d+)/")
+#: A load's rows count once its batches are listed here. ``source`` and
+#: ``source_batch`` name the stream and its micro-batch, if any.
+COMMITS_TYPE = T.StructType([
+    T.StructField("load_batch", T.LongType(), True),
+    T.StructField("source", T.StringType(), True),
+    T.StructField("source_batch", T.LongType(), True),
+])
+
+BASE_SOURCE = "base"
 
 TABLES = {
     "stored": STORED_TYPE,
@@ -131,50 +139,61 @@ class LaunchWarehouse:
         for name, schema in TABLES.items():
             (spark.createDataFrame([], schema).write.mode("ignore")
              .partitionBy("load_batch").parquet(self.path(name)))
+        for name, schema in (("attempts", ATTEMPTS_TYPE), ("commits", COMMITS_TYPE)):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(COMMITS_TYPE).parquet(self.path("commits"))
+
+    def is_committed(self, spark: SparkSession, source: str, source_batch: int) -> bool:
+        return not self.commits(spark).where(
+            (F.col("source") == source) & (F.col("source_batch") == source_batch)).isEmpty()
 
-    def read(self, spark: SparkSession, table: str, before: Optional[int] = None) -> DataFrame:
-        df = spark.read.schema(TABLES[table]).parquet(self.path(table))
-        return df if before is None else df.where(F.col("load_batch") < before)
+    def reserve(self, spark: SparkSession, count: int) -> int:
+        """The first of ``count`` batch numbers that no other attempt has had."""
+        used = spark.read.schema(ATTEMPTS_TYPE).parquet(self.path("attempts")).agg(F.max("last_batch")).first()[0]
+        first = 0 if used is None else used + 1
+        self._add(spark, "attempts", [(first + count - 1,)], ATTEMPTS_TYPE)
+        return first
 
-    def batches(self, spark: SparkSession, table: str) -> set[int]:
-        """Load batches present in a table, from its file listing (no job)."""
-        files = spark.read.schema(TABLES[table]).parquet(self.path(table)).inputFiles()
-        return {int(m.group(1)) for m in (_BATCH_DIR.search(f) for f in files) if m}
+    def commit(self, spark: SparkSession, batches: list[int], source: Optional[str] = None,
+               source_batch: Optional[int] = None) -> None:
+        """Make the batches visible, all at once: they are listed in one new file."""
+        self._add(spark, "commits", [(b, source, source_batch) for b in batches], COMMITS_TYPE)
+
+    def _add(self, spark: SparkSession, table: str, rows: list[tuple], schema: T.StructType) -> None:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.path(table))
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The committed rows of a table."""
+        rows = spark.read.schema(TABLES[table]).parquet(self.path(table))
+        return rows.join(self.commits(spark).select("load_batch"), "load_batch", "left_semi").select(*rows.columns)
 
     def base_records(self, spark: SparkSession) -> Optional[DataFrame]:
         if self.base is None:
             return None
         return spark.read.parquet(self.base).select("id", "launch_data", "ingested_at")
 
-    def stored(self, spark: SparkSession, before: Optional[int] = None) -> DataFrame:
-        """The stored table ``(id, launch_data, ingested_at)`` as of ``before``."""
-        appended = self.read(spark, "stored", before).select("id", "launch_data", "ingested_at")
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The stored table ``(id, launch_data, ingested_at)``."""
+        appended = self.read(spark, "stored").select("id", "launch_data", "ingested_at")
         base = self.base_records(spark)
         return appended if base is None else base.unionByName(appended)
 
-    def last_batch(self, spark: SparkSession) -> Optional[int]:
-        values = (self.batches(spark, "stored") | self.batches(spark, "summary_parts")) - {BASE_BATCH}
-        return max(values) if values else None
-
     def summary(self, spark: SparkSession) -> DataFrame:
-        """The current summary table: the latest version written, else the
+        """The current summary table: the latest version committed, else the
         base summary, else no rows."""
-        written = self.batches(spark, "summary")
-        if written:
-            latest = max(written)
-            return self.read(spark, "summary").where(F.col("load_batch") == latest).select(*SUMMARY_COLUMNS)
+        versions = self.read(spark, "summary")
+        latest = versions.agg(F.max("load_batch")).first()[0]
+        if latest is not None:
+            return versions.where(F.col("load_batch") == latest).select(*SUMMARY_COLUMNS)
         if self.base_summary is not None:
             return spark.read.parquet(self.base_summary).select(*SUMMARY_COLUMNS)
         return spark.createDataFrame([], SUMMARY_TYPE)
 
-    def append(self, spark: SparkSession, table: str, df: DataFrame, batches: list[int]) -> None:
-        """Append rows of the given batches whose partition is still absent."""
-        present = self.batches(spark, table)
-        todo = [b for b in batches if b not in present]
-        if not todo:
-            return
-        cols = [f.name for f in TABLES[table].fields]
-        (df.where(F.col("load_batch").isin(todo)).select(*cols)
+    def append(self, table: str, df: DataFrame) -> None:
+        """Append rows, which stay unseen until their batches are committed."""
+        (df.select(*[f.name for f in TABLES[table].fields])
          .write.mode("append").partitionBy("load_batch").parquet(self.path(table)))
 
 
@@ -187,40 +206,43 @@ def loaded_launches(spark: SparkSession, wh: LaunchWarehouse) -> DataFrame:
 def _ensure_base_part(spark: SparkSession, wh: LaunchWarehouse) -> None:
     """Summary part of the base table, computed once per warehouse."""
     base = wh.base_records(spark)
-    if base is None or BASE_BATCH in wh.batches(spark, "summary_parts"):
+    if base is None or wh.is_committed(spark, BASE_SOURCE, 0):
         return
-    part = summary_parts(typed(base, *MEASURED_FIELDS)).withColumn("load_batch", F.lit(BASE_BATCH).cast("long"))
-    wh.append(spark, "summary_parts", part, [BASE_BATCH])
+    batch = wh.reserve(spark, 1)
+    wh.append("summary_parts", summary_parts(typed(base, *MEASURED_FIELDS)).withColumn("load_batch", F.lit(batch).cast("long")))
+    wh.commit(spark, [batch], BASE_SOURCE, 0)
 
 
 def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
-              first_batch: Optional[int] = None, one_batch: bool = False) -> Replay:
+              source: Optional[str] = None, source_batch: Optional[int] = None) -> Optional[Replay]:
     """Load landed runs into the warehouse and refresh the summary.
 
-    Each fetch run becomes batch ``first_batch + run_seq - 1`` (runs load in
-    run order); with ``one_batch`` all runs share ``first_batch``, as one
-    micro-batch of a stream does. By default batches continue after the last
-    one stored. Returns the replay, whose ``inserted`` rows are the loaded
-    launches.
+    Each fetch run becomes a batch, in run order. With ``source``, the id of a
+    stream, all runs are its one micro-batch ``source_batch``; if that was
+    committed before, nothing is done and None returned. Returns the replay,
+    whose ``inserted`` rows are the loaded launches.
+
+    Nothing is visible before all tables are written: the last step lists the
+    batches as committed. Rows of an attempt that stopped earlier are never
+    read. One load at a time may write to a warehouse.
     """
     wh.ensure_tables(spark)
+    if source is not None and wh.is_committed(spark, source, source_batch):
+        log.info("micro-batch %s of stream %s is loaded already", source_batch, source)
+        return None
     _ensure_base_part(spark, wh)
-    if first_batch is None:
-        last = wh.last_batch(spark)
-        first_batch = 0 if last is None else last + 1
-    stored_before = wh.stored(spark, before=first_batch)
-    parts_before = wh.read(spark, "summary_parts", before=first_batch)
-    start = parts_before.agg(F.max(F.unix_micros("latest_launch_ts")).alias("m")).collect()[0]["m"]
-    empty = wh.base is None and not any(b < first_batch for b in wh.batches(spark, "stored"))
+    start = wh.read(spark, "summary_parts").agg(F.max(F.unix_micros("latest_launch_ts")).alias("m")).first()["m"]
+    empty = wh.base is None and wh.commits(spark).isEmpty()
+    stored_before = wh.stored(spark)
     r = replay(spark, landed, None if empty else stored_before, start_cursor=start)
     # Every table below reads the outcomes or the inserted launches; compute
     # each once.
     r.outcomes = checkpointed(r.outcomes)
     r.inserted = checkpointed(r.inserted)
 
-    batch_of = (F.lit(first_batch) if one_batch
-                else F.lit(first_batch) + F.col("run_seq") - F.lit(1)).cast("long")
-    run_batches = r.run_table.select("fetch_run", "run_seq", "refused", batch_of.alias("load_batch")).collect()
+    runs = r.run_table.select("fetch_run", "run_seq", "refused").collect()
+    first_batch = wh.reserve(spark, max([1, *(x["run_seq"] for x in runs)]))
+    run_batches = [x.asDict() | {"load_batch": first_batch + (0 if source is not None else x["run_seq"] - 1)} for x in runs]
     batches = sorted({int(x["load_batch"]) for x in run_batches})
     for x in run_batches:
         if x["refused"]:
@@ -241,12 +263,13 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
                                   F.col("fetch_run").cast("long"), "load_batch")
     batch_parts = _parts_per_batch(spark, inserted, batches)
 
-    wh.append(spark, "rejects", rejects, batches)
-    wh.append(spark, "run_counts", counts, batches)
-    wh.append(spark, "late", late, batches)
-    wh.append(spark, "stored", stored_rows, batches)
-    wh.append(spark, "summary_parts", batch_parts, batches)
-    _refresh_summary(spark, wh, batches)
+    wh.append("rejects", rejects)
+    wh.append("run_counts", counts)
+    wh.append("late", late)
+    wh.append("stored", stored_rows)
+    wh.append("summary_parts", batch_parts)
+    _refresh_summary(spark, wh, batch_parts, batches)
+    wh.commit(spark, batches or [first_batch], source, source_batch)
     return r
 
 
@@ -267,15 +290,14 @@ def _parts_per_batch(spark: SparkSession, inserted: DataFrame, batches: list[int
                       for c in (f.name for f in PARTS_TYPE.fields)]))
 
 
-def _refresh_summary(spark: SparkSession, wh: LaunchWarehouse, batches: list[int]) -> None:
+def _refresh_summary(spark: SparkSession, wh: LaunchWarehouse, parts: DataFrame, batches: list[int]) -> None:
     """Write one summary version per batch, as of the end of that batch, in
     one job. Rows of the previous summary with another id are kept."""
-    todo = sorted(set(batches) - wh.batches(spark, "summary"))
-    if not todo:
+    if not batches:
         return
-    history = summary_history(wh.read(spark, "summary_parts"))
-    rows = history.where(F.col("load_batch").isin(todo)).select(*SUMMARY_COLUMNS, "load_batch")
+    history = summary_history(wh.read(spark, "summary_parts").unionByName(parts.select(*[f.name for f in PARTS_TYPE.fields])))
+    rows = history.where(F.col("load_batch").isin(batches)).select(*SUMMARY_COLUMNS, "load_batch")
     others = (wh.summary(spark).where(F.col("id") != SUMMARY_ID)
-              .select(*SUMMARY_COLUMNS, F.explode(F.array(*[F.lit(b).cast("long") for b in todo]))
+              .select(*SUMMARY_COLUMNS, F.explode(F.array(*[F.lit(b).cast("long") for b in batches]))
                       .alias("load_batch")))
-    wh.append(spark, "summary", rows.unionByName(others), todo)
+    wh.append("summary", rows.unionByName(others))

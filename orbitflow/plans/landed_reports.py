@@ -41,9 +41,9 @@ def page_health(landed: DataFrame) -> DataFrame:
         F.when(readable, F.col("docs_v").isNotNull()).alias("has_docs"),
         F.when(readable & (F.schema_of_variant(has_next) == "BOOLEAN"),
                F.try_variant_get(has_next, "$", "boolean")).alias("has_next_page"),
-        F.when(readable, F.coalesce(F.size("docs_v"), F.lit(0))).alias("entries"),
-        F.when(readable, F.coalesce(F.size(F.filter(
-            "docs_v", lambda x: ~F.schema_of_variant(x).startswith("OBJECT"))), F.lit(0)))
+        F.when(readable, F.when(F.col("docs_v").isNull(), 0).otherwise(F.size("docs_v"))).alias("entries"),
+        F.when(readable, F.when(F.col("docs_v").isNull(), 0).otherwise(F.size(F.filter(
+            "docs_v", lambda x: ~F.schema_of_variant(x).startswith("OBJECT")))))
         .alias("non_objects"),
         "chosen",
     )

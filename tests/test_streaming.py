@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from orbitflow.plans import landed_reports as LR
-from orbitflow.plans.ingest import LaunchWarehouse, loaded_launches
+from orbitflow.plans.ingest import LaunchWarehouse, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
 from orbitflow.streaming.ingest import IngestStream, run_until_caught_up
 
@@ -47,3 +47,34 @@ def test_stream_matches_batch(spark, stop):
     assert len(summary) == 1 and summary[0].total_launches == 6
     counts = sorted((r.fetch_run, r.inserted) for r in wh.read(spark, "run_counts").collect())
     assert counts == [(1, 5), (2, 1)]
+
+
+def test_stream_after_a_batch_load_and_with_a_new_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    pages = landed(spark, [[BATCH_1], [BATCH_2]])
+    wh = LaunchWarehouse(f"{root}/warehouse")
+    load_runs(spark, pages.where("fetch_run = 1"), wh)
+    pages.where("fetch_run = 2").coalesce(1).write.parquet(f"{root}/landing")
+    for checkpoint in ("first", "second"):
+        run_until_caught_up(spark, f"{root}/landing", wh, f"{root}/{checkpoint}")
+        assert sorted(r.id for r in loaded_launches(spark, wh).collect()) == ["a", "b", "c", "d", "e", "j"]
+    assert wh.summary(spark).first().total_launches == 6
+
+
+@pytest.mark.parametrize("table", ["rejects", "stored", "summary"])
+def test_a_load_stopped_between_tables_leaves_nothing_and_is_redone(spark, table):
+    class Stopping(LaunchWarehouse):
+        def append(self, name, df):
+            super().append(name, df)
+            if name == table:
+                raise Stop(f"stopped after writing {name}")
+
+    root = tempfile.mkdtemp(prefix="load-")
+    pages = landed(spark, [[BATCH_1], [BATCH_2]])
+    with pytest.raises(Stop):
+        load_runs(spark, pages, Stopping(root))
+    wh = LaunchWarehouse(root)
+    assert wh.stored(spark).isEmpty() and wh.summary(spark).isEmpty()
+    load_runs(spark, pages, wh)
+    assert sorted(r.id for r in loaded_launches(spark, wh).collect()) == ["a", "b", "c", "d", "e", "j"]
+    assert wh.summary(spark).first().total_launches == 6
