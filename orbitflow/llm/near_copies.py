@@ -111,16 +111,22 @@ def _similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.S
         yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
 
-def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_texts(docs: DataFrame, threshold: float = 0.8, broadcast_keys: int = 2_000_000) -> DataFrame:
     """Links (a, b) between keys of different texts of at least ``threshold``
-    shingle similarity; every such text has a link to its group."""
+    shingle similarity; every such text has a link to its group.
+
+    Only texts that share a band are compared. Up to ``broadcast_keys`` of their
+    keys, eight bytes each, are sent to every executor to pick these texts where
+    they are read; with more keys, all texts are shuffled once instead."""
     ship_package(docs.sparkSession)
     texts = docs.where("text is not null").select(text_key(F.col("text")).alias("node"), "text")
     bands = saved(texts.select("node", F.explode(F.pandas_udf(_bands, "array<long>")("text")).alias("band")), "bands")
     firsts = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
     near = bands.join(firsts, "band").select("node", F.explode(F.array("a", "last")).alias("end")).where("node <> end")
     links = saved(near.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "links")
-    needed = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = saved(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "linked-keys")
+    if needed.count() <= broadcast_keys:
+        needed = F.broadcast(needed)
     needed = saved(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "linked-texts")
     pairs = (links.join(needed.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
              .join(needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
