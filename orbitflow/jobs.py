@@ -16,7 +16,7 @@ from orbitflow.plans import reports as R
 from orbitflow.plans import summary as S
 from orbitflow.plans.ingest import LaunchWarehouse, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
-from orbitflow.session import prepare, read_table, table_path, work_dir
+from orbitflow.session import prepare, read_table, saved, table_path, work_dir
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +133,10 @@ def approx_delay_median_by_year(spark, folder):
     return R.approx_delay_median_by_year(_records(spark, folder))
 
 
+def core_turnaround(spark, folder):
+    return R.core_turnaround(_records(spark, folder))
+
+
 def approx_distinct_customers_by_year(spark, folder):
     return R.approx_distinct_customers_by_year(_records(spark, folder))
 
@@ -276,6 +280,29 @@ def refresh_summary(spark, folder):
     return wh.summary(spark)
 
 
+LAUNCHES_BY_YEAR = """
+SELECT CAST(substr(get_json_object(launch_data, '$.date_utc'), 1, 4) AS INT) AS launch_year,
+       count(*) AS launches,
+       count_if(get_json_object(launch_data, '$.success') = 'true') AS successful_launches,
+       count(*) * 100D / (SELECT max(total_launches) FROM launch_aggregates WHERE id = 1) AS share_percent
+FROM raw_launches GROUP BY 1 ORDER BY 1
+"""
+
+
+def loaded_tables_sql(spark, folder):
+    """Load every landed run, then ask the loaded tables by name for each year's share."""
+    wh = _warehouse(spark, folder, with_base=True)
+    load_runs(spark, _landed(spark, folder), wh)
+    wh.name_tables(spark)
+    return spark.sql(LAUNCHES_BY_YEAR)
+
+
+def merge_latest_versions(spark, folder):
+    """The stored launches brought up to date, written as a new table and read back."""
+    merged = LR.merge_latest_versions(_landed(spark, folder), _records(spark, folder))
+    return LR.merged_launches(saved(merged, "merged"))
+
+
 # --- payload catalog ------------------------------------------------------------------
 
 def populate_payloads(spark, folder):

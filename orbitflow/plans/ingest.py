@@ -191,6 +191,12 @@ class LaunchWarehouse:
             return spark.read.parquet(self.base_summary).select(*SUMMARY_COLUMNS)
         return spark.createDataFrame([], SUMMARY_TYPE)
 
+    def name_tables(self, spark: SparkSession) -> None:
+        """Let SQL read the loaded tables, as they are now, as ``raw_launches``
+        and ``launch_aggregates``."""
+        self.stored(spark).createOrReplaceTempView("raw_launches")
+        self.summary(spark).createOrReplaceTempView("launch_aggregates")
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, which stay unseen until their batches are committed."""
         (df.select(*[f.name for f in TABLES[table].fields])

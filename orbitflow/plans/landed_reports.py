@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orbitflow.functions.coerce import json_string
 from orbitflow.functions.instants import parse_instant
+from orbitflow.operators.nested import known_mass_sum
 from orbitflow.operators.validate import fault_messages, is_required_field_fault
 from orbitflow.plans.documents import doc_json, typed_entries
 from orbitflow.plans.replay import OUTCOMES, Replay
@@ -184,6 +185,32 @@ def insert_if_absent(landed: DataFrame, stored: DataFrame) -> DataFrame:
                         F.col("w.page_no").alias("page_no"), F.col("w.pos").alias("pos"))
 
 
+def merge_latest_versions(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored table with each launch replaced by its latest delivery, and
+    past launches it lacks added: (id, was_stored, version_run, launch_data).
+
+    Every valid delivery of a past launch counts, also from a refused run. The
+    latest is found on slim rows; documents are joined for the winners alone.
+    """
+    place = ["run_seq", "page_no", "pos"]
+    t = typed_entries(landed).where(F.col("valid") & ~F.col("upcoming"))
+    last = t.groupBy("id").agg(F.max(F.struct(*place)).alias("last")).select("last.*")
+    latest = t.join(last, place, "left_semi").select(
+        "id", F.col("fetch_run").alias("version_run"), doc_json(F.col("doc")).alias("delivered"))
+    now = stored.select("id", "launch_data", F.lit(True).alias("was_stored"))
+    return now.join(latest, "id", "full").select(
+        "id", F.coalesce("was_stored", F.lit(False)).alias("was_stored"), "version_run",
+        F.coalesce("delivered", "launch_data").alias("launch_data"))
+
+
+def merged_launches(merged: DataFrame) -> DataFrame:
+    """What :func:`merge_latest_versions` holds for each launch, in flat columns."""
+    payloads = F.col("doc.payloads")
+    return typed(merged, "name", "date_utc", "success", "payloads").select(
+        "id", "was_stored", "version_run", "doc.name", "doc.date_utc", "doc.success",
+        F.size(payloads).alias("payload_count"), known_mass_sum(payloads).alias("known_mass_kg"))
+
+
 # --- load accounting (replay) -----------------------------------------------------------
 
 def run_ingestion_rows(r: Replay) -> DataFrame:

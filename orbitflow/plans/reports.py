@@ -14,7 +14,7 @@ whatever its offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitflow.functions.coerce import json_integer, json_string
@@ -176,6 +176,35 @@ def flatten_cores(records: DataFrame) -> DataFrame:
                     F.col("c.landpad").alias("landpad"))
 
 
+def core_turnaround(records: DataFrame) -> DataFrame:
+    """Launches per booster core and the time between consecutive ones.
+
+    A core named twice in a launch counts once; launches without an instant are
+    left out. Gaps are taken within each month first, then between a core's
+    months, so that a core with very many launches is not one task's work.
+    """
+    d = _docs(records, "date_utc", "cores").select(
+        "launch_id", parse_instant(F.col("doc.date_utc")).alias("at"), F.explode("doc.cores.core").alias("core_id"))
+    flown = d.where(F.col("core_id").isNotNull() & F.col("at").isNotNull()).distinct()
+    flown = flown.withColumn("month", F.date_trunc("month", "at"))
+
+    def seconds(later, earlier):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+
+    inside = Window.partitionBy("core_id", "month").orderBy("at")
+    months = (flown.withColumn("gap", seconds(F.col("at"), F.lag("at").over(inside)))
+              .groupBy("core_id", "month").agg(
+                  F.count("*").alias("launches"), F.min("at").alias("first"), F.max("at").alias("last"),
+                  F.min("gap").alias("shortest"), F.max("gap").alias("longest")))
+    between = seconds(F.col("first"), F.lag("last").over(Window.partitionBy("core_id").orderBy("month")))
+    cores = months.withColumn("between", between).groupBy("core_id").agg(
+        F.sum("launches").alias("launches"), F.min("first").alias("first_launch"), F.max("last").alias("last_launch"),
+        F.min(F.least("shortest", "between")).alias("shortest_gap_seconds"),
+        F.max(F.greatest("longest", "between")).alias("longest_gap_seconds"))
+    mean = seconds(F.col("last_launch"), F.col("first_launch")) / (F.col("launches") - 1)
+    return cores.withColumn("mean_gap_seconds", F.when(F.col("launches") > 1, mean))
+
+
 def landing_outcomes_by_year(records: DataFrame) -> DataFrame:
     """Cores, landing attempts, landings and reused cores per launch year."""
     d = _docs(records, "date_utc", "cores").select(year_as_written(F.col("doc.date_utc")).alias("launch_year"),
@@ -224,11 +253,9 @@ def crew_launch_counts(records: DataFrame) -> DataFrame:
     role = json_string(F.try_variant_get("m", "$.role", "variant"))
     named = d.select("launch_id", member.alias("crew_id"), role.alias("role")) \
              .where(F.col("crew_id").isNotNull())
-    per_launch = (named.groupBy("crew_id", "launch_id")
-                  .agg(F.collect_set("role").alias("roles")))
-    return (per_launch.groupBy("crew_id")
-            .agg(F.count("*").alias("launches"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("roles")))).alias("roles")))
+    # A struct is never null, so a launch without an id counts too.
+    return named.groupBy("crew_id").agg(F.count_distinct(F.struct("launch_id")).alias("launches"),
+                                        F.array_sort(F.collect_set("role")).alias("roles"))
 
 
 def launch_name_collisions(records: DataFrame) -> DataFrame:
