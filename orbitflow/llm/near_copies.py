@@ -7,9 +7,10 @@ share a coordinate's dart with a probability equal to their weighted Jaccard
 similarity. Darts are thrown in order of rank and only until every coordinate
 is hit, so a signature costs little more than reading the shingles.
 
-Documents that agree on a whole band of coordinates are linked to the first and
-the last document of that band and compared shingle by shingle. Groups are the connected
-components of the links that hold. No band is expanded into pairs.
+Of the documents that agree on a whole band of coordinates, one after the other
+is compared with the rest, shingle by shingle, until they are in one group or no
+more are joined. Groups are the connected components of the links that hold. No
+band is expanded into pairs.
 """
 
 from collections.abc import Iterator
@@ -111,9 +112,23 @@ def _similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.S
         yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
 
-def similar_texts(docs: DataFrame, threshold: float = 0.8, broadcast_keys: int = 2_000_000) -> DataFrame:
-    """Links (a, b) between keys of different texts of at least ``threshold``
-    shingle similarity; every such text has a link to its group.
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of keys whose texts have at least ``threshold`` shingle similarity."""
+    both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
+    return saved(both.select("a", "b", F.pandas_udf(_similarity, "double")("text_a", "text_b").alias("similarity"))
+                 .where(F.col("similarity") >= threshold).select("a", "b"), "similar")
+
+
+def similar_groups(docs: DataFrame, threshold: float = 0.8, broadcast_keys: int = 2_000_000) -> DataFrame:
+    """(node, top) for each text with a different text of at least ``threshold``
+    shingle similarity: its key and the smallest key of its group.
+
+    In each round one text of every band is compared with those of other groups
+    in the band and then leaves it. First comes the text that shares most with
+    others, which joins most of a group at once; later one of the smallest group.
+    Bands within one group are done. The search ends when no band is left or a
+    round joins nothing.
 
     Only texts that share a band are compared. Up to ``broadcast_keys`` of their
     keys, eight bytes each, are sent to every executor to pick these texts where
@@ -121,17 +136,31 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, broadcast_keys: int =
     ship_package(docs.sparkSession)
     texts = docs.where("text is not null").select(text_key(F.col("text")).alias("node"), "text")
     bands = saved(texts.select("node", F.explode(F.pandas_udf(_bands, "array<long>")("text")).alias("band")), "bands")
-    firsts = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    near = bands.join(firsts, "band").select("node", F.explode(F.array("a", "last")).alias("end")).where("node <> end")
-    links = saved(near.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "links")
-    needed = saved(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "linked-keys")
-    if needed.count() <= broadcast_keys:
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+    members = saved(bands.join(shared.where("low < high").select("band", "n"), "band").distinct(), "shared-bands")
+    central = saved(members.groupBy("node").agg((-F.sum("n")).alias("order")), "shared-keys")
+    needed = central.select("node")
+    if central.count() <= broadcast_keys:
         needed = F.broadcast(needed)
-    needed = saved(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "linked-texts")
-    pairs = (links.join(needed.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-             .join(needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
-    return saved(pairs.select("a", "b", F.pandas_udf(_similarity, "double")("text_a", "text_b").alias("similarity"))
-                 .where(F.col("similarity") >= threshold).select("a", "b"), "similar")
+    texts = saved(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "shared-texts")
+    members = members.join(central, "node").select("band", "node", "order", F.col("node").alias("top"))
+    groups = None
+    while True:
+        members = saved(members, "members")
+        first = (members.groupBy("band").agg(F.min(F.struct("order", "node", "top")).alias("first"),
+                                             F.min("top").alias("low"), F.max("top").alias("high"))
+                 .where("low < high").select("band", "first"))
+        rest = saved(members.join(first, "band").where("node <> first.node"), "rest")
+        pairs = rest.where("top <> first.top").select(
+            F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+        found = _similar(pairs, texts, threshold)
+        if groups is not None and found.isEmpty():
+            return groups
+        links = found if groups is None else found.union(groups.select("top", "node"))
+        groups = components(links)
+        sizes = groups.groupBy("top").agg(F.count("*").alias("order"))
+        members = (rest.select("band", "node").join(groups.join(sizes, "top"), "node", "left")
+                   .select("band", "node", F.coalesce("order", F.lit(0)).alias("order"), F.coalesce("top", "node").alias("top")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -168,7 +197,7 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts. A null text is in a group of its own. A row without doc_id is grouped
     like any other but names no group unless no other row can.
     """
-    tops = components(similar_texts(docs, threshold))
+    tops = similar_groups(docs, threshold)
     rows = docs.select("doc_id", text_key(F.col("text")).alias("node"), F.col("text").isNull().alias("no_text"))
     placed = saved(rows.join(tops, "node", "left")
                    .select("doc_id", "no_text", F.coalesce("top", "node").alias("top")), "placed")
