@@ -68,6 +68,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+ARROW_ROWS, PYTHON_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 _SHIPPED: set = set()
 
 
@@ -76,7 +77,11 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (the paged source) need it; where the
     package is installed on every executor this only adds a small archive.
+    Batches sent to Python are kept to PYTHON_ROWS rows, since rows may hold
+    long texts and workers keep the memory of their largest batch.
     """
+    if int(spark.conf.get(ARROW_ROWS)) not in range(1, PYTHON_ROWS):
+        spark.conf.set(ARROW_ROWS, str(PYTHON_ROWS))
     sc = spark.sparkContext
     key = id(sc)
     if key in _SHIPPED:
