@@ -58,7 +58,7 @@ class Pieces:
         for i in range(codes.shape[1]):
             keys = np.where(i < lengths, keys * _BASE + codes[:, i], keys)
         order = np.argsort(keys)
-        self.keys, self.ids, self.longest = keys[order], order, int(lengths.max())
+        self.keys, self.ids, self.longest = keys[order], order.astype(np.int32), int(lengths.max())
         self.unknown = len(pieces)
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self._slot(keys)] = True
@@ -84,12 +84,12 @@ class Pieces:
                 at = np.minimum(np.searchsorted(self.keys, keys[rows]), len(self.keys) - 1)
                 hit = self.keys[at] == keys[rows]
                 if size == 1:
-                    ids = np.full(n, self.unknown)
+                    ids = np.full(n, self.unknown, np.int32)
                     ids[rows[hit]] = self.ids[at[hit]]
-                    rows = np.flatnonzero(inside)
+                    rows = np.flatnonzero(inside).astype(np.int32)
                     here.append((1, rows, ids[rows]))
                 elif hit.any():
-                    here.append((size, rows[hit], self.ids[at[hit]]))
+                    here.append((size, rows[hit].astype(np.int32), self.ids[at[hit]]))
             found.append(here)
         return found
 
@@ -116,7 +116,7 @@ class LanguageModel:
         flat = [p for ps in parts for p in ps]
         out = np.empty((len(flat), len(self.languages)))
         order = np.argsort([len(p) for p in flat], kind="stable")
-        for at in np.array_split(order, max(1, len(order) // 20_000)):
+        for at in np.array_split(order, max(1, len(order) // 4_000)):
             codes, lengths = _codes([flat[i] for i in at])
             alpha = _forward(self.pieces.edges(codes, lengths), len(at), self.probs)
             out[at] = np.log(alpha[lengths, np.arange(len(at))])
