@@ -5,19 +5,23 @@ typed placeholders. The five-word windows of the templates are hashed and
 joined with those of the benchmark. A document that holds most windows of an
 item is contaminated if what stands in the placeholders agrees: each value of
 the item must correspond to one value in the document, its own or another.
+Since a document can hold several texts of one template, this is asked of each
+stretch of it that is aligned with the item, and of the document as a whole.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitflow.llm.keys import document_key
 from orbitflow.session import saved
 
 WINDOW = 5
+#: Words that can be added or left out within an aligned stretch.
+DRIFT = 8
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 UNITS = ("mm cm m km in ft mi mg g kg lb oz t ml l ms s min h hr hz khz mhz ghz w kw mw v kv a n j kj pa kpa "
          "kb mb gb tb usd eur gbp meters metres kilometers miles feet inches grams kilograms pounds liters litres "
@@ -60,38 +64,58 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     """(document, item_id, share, verbatim) for each ``benchmark`` item (item_id,
     text) that a document holds. ``document`` is its key.
 
-    A document must have ``threshold`` of the item's distinct windows, and that
-    share of the filled placeholders must agree. ``verbatim`` says that all of
-    them are filled as in the item. Null texts, and items of fewer than five
-    words, match nothing. Up to ``broadcast_windows`` benchmark windows are sent
-    to every executor; more are joined by a shuffle.
+    A stretch of the document must have ``threshold`` of the item's distinct
+    windows, and that share of the filled placeholders must agree. ``verbatim``
+    says that in one such stretch all of them are filled as in the item, and
+    ``share`` is of that stretch. Null texts, and items of fewer than five words,
+    match nothing. Up to ``broadcast_windows`` benchmark windows are sent to every
+    executor; more are joined by a shuffle.
     """
     asked = _windows(benchmark.where("text is not null").select(F.col("item_id").alias("key"), "text"))
     asked = asked.where("window is not null")
     slots = F.filter(F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct(
         k.alias("k"), F.get("words", F.col("at") + k).alias("value"),
         F.get("template", F.col("at") + k).isin(NUMBER, UNIT, NAME).alias("open"))), lambda s: s["open"])
-    asked = saved(asked.groupBy(F.col("key").alias("item_id"), "window").agg(F.first(slots).alias("slots")), "benchmark-windows")
+    asked = saved(asked.groupBy(F.col("key").alias("item_id"), "window").agg(
+        F.min("at").alias("place"), F.min_by(slots, "at").alias("slots")), "benchmark-windows")
     items = asked.groupBy("item_id").agg(F.count("*").alias("windows"))
     small = F.broadcast(asked) if asked.count() <= broadcast_windows else asked
     said = _windows(docs.where("text is not null").select(document_key().alias("key"), "text"))
     filled = F.transform("slots", lambda s: F.struct(
-        s["value"].alias("asked"), F.get("words", F.col("at") + s["k"]).alias("said")))
-    hits = saved(said.join(small, "window").select("key", "item_id", "window", filled.alias("filled"))
-                 .groupBy("key", "item_id", "window").agg(F.first("filled").alias("filled")), "window-hits")
-    found = (hits.groupBy("key", "item_id").agg(F.count("*").alias("n")).join(items, "item_id")
-             .withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= threshold))
-    values = (hits.select("key", "item_id", F.explode("filled").alias("slot"))
-              .groupBy("key", "item_id", "slot.asked", "slot.said").agg(F.count("*").alias("n"))
-              .groupBy("key", "item_id", "asked").agg(
-                  F.max("n").alias("most"), F.sum("n").alias("n"),
-                  F.sum(F.when(F.lower("asked") == F.lower("said"), 0).otherwise(F.col("n"))).alias("other"))
-              .groupBy("key", "item_id").agg((F.sum("most") / F.sum("n")).alias("agreement"), F.sum("other").alias("other")))
-    same = [F.col("f.key").eqNullSafe(F.col("v.key")), F.col("f.item_id").eqNullSafe(F.col("v.item_id"))]
-    return (found.alias("f").join(values.alias("v"), same, "left")
-            .where(F.coalesce("agreement", F.lit(1.0)) >= threshold)
-            .select(F.col("f.key").alias("document"), "f.item_id", "share",
-                    (F.coalesce("other", F.lit(0)) == 0).alias("verbatim")))
+        F.lower(s["value"]).alias("asked"), F.lower(F.get("words", F.col("at") + s["k"])).alias("said")))
+    hits = saved(said.join(small, "window").select(
+        F.struct("key", "item_id").alias("pair"), "place", (F.col("at") - F.col("place")).alias("offset"),
+        filled.alias("filled")), "window-hits")
+    held = (hits.groupBy("pair", "place").agg(F.lit(1)).groupBy("pair").agg(F.count("*").alias("n"))
+            .join(items, F.col("pair.item_id").eqNullSafe(F.col("item_id")))
+            .where(F.col("n") / F.col("windows") >= threshold).select(F.col("pair").alias("held"), "windows"))
+    return _agreeing(hits.join(held, F.col("pair").eqNullSafe(F.col("held"))).drop("held"), threshold)
+
+
+def _agreeing(hits: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of document and item with a stretch that passes. Stretches are the
+    hits of one offset, those within twice DRIFT, overlapping by half, and all.
+    Where a stretch has a window of the item more than once, the hit counts whose
+    offset has the most hits."""
+    near = F.floor(F.col("offset") / DRIFT)
+    stretch = F.explode(F.array(*[F.struct(F.lit(width).alias("width"), start.cast("long").alias("start")) for width, start in (
+        (1, F.col("offset")), (2, near), (2, near + 1), (3, F.lit(0)))]))
+    aligned = hits.withColumn("support", F.count("*").over(Window.partitionBy("pair", "offset")))
+    chosen = (aligned.withColumn("stretch", stretch).groupBy("pair", "windows", "stretch", "place")
+              .agg(F.max_by("filled", F.struct("support", -F.col("offset"))).alias("filled")))
+    # Windows are counted by their first slot, or by the null of one without slots.
+    passing = (chosen.select("pair", "windows", "stretch", F.posexplode_outer("filled").alias("k", "slot"))
+               .groupBy("pair", "windows", "stretch", "slot.asked", "slot.said").agg(
+                   F.count("slot").alias("n"), F.count_if(F.coalesce("k", F.lit(0)) == 0).alias("held"))
+               .groupBy("pair", "windows", "stretch", "asked").agg(
+                   F.max("n").alias("most"), F.sum("n").alias("n"), F.sum("held").alias("held"),
+                   F.sum(F.when(F.col("asked") == F.col("said"), 0).otherwise(F.col("n"))).alias("other"))
+               .groupBy("pair", "windows", "stretch").agg(
+                   (F.sum("held") / F.col("windows")).alias("share"), (F.sum("other") == 0).alias("verbatim"),
+                   F.coalesce(F.try_divide(F.sum("most"), F.sum("n")), F.lit(1.0)).alias("agreement"))
+               .where((F.col("share") >= threshold) & (F.col("agreement") >= threshold)))
+    return (passing.groupBy("pair").agg(F.max(F.struct("verbatim", "share")).alias("best"))
+            .select(F.col("pair.key").alias("document"), "pair.item_id", "best.share", "best.verbatim"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:

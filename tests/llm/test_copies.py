@@ -115,3 +115,16 @@ def test_reworded_benchmark_items_are_found(spark):
     twice = "Add 5 apples to 5 pears and then 5 plums to 5 figs to get the sum"
     mixed = spark.createDataFrame([(1, "Add 1 apples to 2 pears and then 3 plums to 4 figs to get the sum")], DOCS)
     assert contamination.find_contamination(mixed, spark.createDataFrame([(1, twice)], "item_id long, text string")).isEmpty()
+
+
+def test_benchmark_item_after_a_similar_question_is_found(spark):
+    # Made-up questions.
+    item = "Each day Tom pays Ann 3 dollars for lunch. After a week Ann gives Tom 3 dollars back."
+    similar = "Each day Bob pays Eve 7 dollars for lunch. How much is that? "
+    edited = item.replace("After a week", "After a long and rainy week")
+    rows = [(1, similar + item), (2, similar * 9 + item + " " + similar), (3, similar * 9), (4, similar + edited)]
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    found = contamination.find_contamination(spark.createDataFrame(rows, DOCS), items, 0.7).collect()
+    assert {r.document.id: r.verbatim for r in found} == {1: True, 2: True, 4: True}
+    found = contamination.find_contamination(spark.createDataFrame(rows, DOCS), items).collect()
+    assert {1, 2} == {r.document.id for r in found if r.share == 1.0}
