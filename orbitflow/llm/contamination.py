@@ -2,11 +2,15 @@
 
 Texts are turned into templates: numbers, units of measure and names become
 typed placeholders. The five-word windows of the templates are hashed and
-joined with those of the benchmark. A document that holds most windows of an
-item is contaminated if what stands in the placeholders agrees: each value of
-the item must correspond to one value in the document, its own or another.
-Since a document can hold several texts of one template, this is asked of each
-stretch of it that is aligned with the item, and of the document as a whole.
+joined with those of the benchmark. Names are told by their capital letter, so
+windows with names are joined as plain lower-case words too; that finds copies
+in lower case, capitals or title case.
+
+A document that holds most windows of an item is contaminated if what stands in
+the placeholders agrees: each value of the item must correspond to one value in
+the document, its own or another. Since a document can hold several texts of one
+template, this is asked of each stretch of it that is aligned with the item, and
+of the document as a whole.
 
 Only DataFrame functions are used.
 """
@@ -35,7 +39,7 @@ def _templates(texts: DataFrame) -> DataFrame:
     raw = texts.withColumn("raw", F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w.rlike(r"[\p{L}\p{N}]")))
     worded = raw.withColumn("words", F.transform(
         "raw", lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
-    number = r"^\p{N}[\p{N}.,:/-]*(st|nd|rd|th)?$"
+    number = r"^\p{N}[\p{N}.,:/-]*(?i:st|nd|rd|th)?$"
 
     def typed(word: Column, at: Column) -> Column:
         starts_sentence = (at == 0) | F.get("raw", at - 1).rlike(r"[.!?][^\p{L}\p{N}]*$")
@@ -47,16 +51,21 @@ def _templates(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """(key, words, template, at, window): the hash of each window of each text.
-    A text of fewer than five words has one row with a null window."""
-    hashed = _templates(texts).withColumn("hashes", F.transform("template", lambda w: F.xxhash64(w)))
-    last = F.size("hashes") - WINDOW
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]))
-    # Two things keep this linear: the array is a column before it is unpacked, so
-    # the words are not copied for each window; and the outer form adds no filter
-    # on the array's size, which would compute it again, for each window.
-    return (hashed.withColumn("windows", F.when(last >= 0, windows))
-            .select("key", "words", "template", F.posexplode_outer("windows").alias("at", "window")))
+    """(key, words, template, at, window, plain): two hashes of each window of each
+    text, of its template and of the same with names as lower-case words."""
+    hashed = _templates(texts).withColumn("hashes", F.transform("template", lambda w: F.xxhash64(w))).withColumn(
+        "plain_hashes", F.zip_with("words", "template", lambda w, t: F.xxhash64(F.when(t == NAME, F.lower(w)).otherwise(t))))
+    # The hashes are columns before they are unpacked, and the outer form adds no
+    # filter on their size: either would compute them again, for each window.
+    window, plain = (F.xxhash64(*[F.get(hashes, F.col("at") + k) for k in range(WINDOW)]) for hashes in ("hashes", "plain_hashes"))
+    return (hashed.select("*", F.posexplode_outer("hashes").alias("at", "hash"))
+            .where(F.col("at") <= F.size("hashes") - WINDOW)
+            .select("key", "words", "template", "at", window.alias("window"), plain.alias("plain")))
+
+
+def _either(windows: DataFrame) -> DataFrame:
+    """A row for each different hash of a window, as ``hash``."""
+    return windows.withColumn("hash", F.explode_outer(F.array("window", F.nullif(F.col("plain"), F.col("window"))))).where("hash is not null")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
@@ -72,18 +81,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     executor; more are joined by a shuffle.
     """
     asked = _windows(benchmark.where("text is not null").select(F.col("item_id").alias("key"), "text"))
-    asked = asked.where("window is not null")
     slots = F.filter(F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct(
         k.alias("k"), F.get("words", F.col("at") + k).alias("value"),
         F.get("template", F.col("at") + k).isin(NUMBER, UNIT, NAME).alias("open"))), lambda s: s["open"])
-    asked = saved(asked.groupBy(F.col("key").alias("item_id"), "window").agg(
-        F.min("at").alias("place"), F.min_by(slots, "at").alias("slots")), "benchmark-windows")
-    items = asked.groupBy("item_id").agg(F.count("*").alias("windows"))
+    asked = saved(_either(asked.groupBy(F.col("key").alias("item_id"), "window").agg(
+        F.min("at").alias("place"), F.min_by("plain", "at").alias("plain"), F.min_by(slots, "at").alias("slots")))
+        .drop("window", "plain"), "benchmark-windows")
+    items = asked.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
     small = F.broadcast(asked) if asked.count() <= broadcast_windows else asked
-    said = _windows(docs.where("text is not null").select(document_key().alias("key"), "text"))
+    said = _either(_windows(docs.where("text is not null").select(document_key().alias("key"), "text")))
     filled = F.transform("slots", lambda s: F.struct(
         F.lower(s["value"]).alias("asked"), F.lower(F.get("words", F.col("at") + s["k"])).alias("said")))
-    hits = saved(said.join(small, "window").select(
+    hits = saved(said.join(small, "hash").select(
         F.struct("key", "item_id").alias("pair"), "place", (F.col("at") - F.col("place")).alias("offset"),
         filled.alias("filled")), "window-hits")
     held = (hits.groupBy("pair", "place").agg(F.lit(1)).groupBy("pair").agg(F.count("*").alias("n"))

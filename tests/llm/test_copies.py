@@ -108,7 +108,7 @@ def test_reworded_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(9, item), (8, "too short"), (7, None)], "item_id long, text string")
     docs = spark.createDataFrame(rows, DOCS)
     found = {r.document.id: r for r in contamination.find_contamination(docs, items).collect()}
-    assert {2, 6} <= set(found) <= {1, 2, 6} and found[6].verbatim and not found[2].verbatim
+    assert set(found) == {1, 2, 6} and found[1].verbatim and found[6].verbatim and not found[2].verbatim
     assert {3, 4, 5} <= {r.doc_id for r in contamination.drop_contaminated(docs, items).collect()}
     assert contamination.drop_contaminated(docs, items.where("false")).count() == 6
     # One number of the item stands for two in the document.
@@ -128,3 +128,13 @@ def test_benchmark_item_after_a_similar_question_is_found(spark):
     assert {r.document.id: r.verbatim for r in found} == {1: True, 2: True, 4: True}
     found = contamination.find_contamination(spark.createDataFrame(rows, DOCS), items).collect()
     assert {1, 2} == {r.document.id for r in found if r.share == 1.0}
+
+
+def test_benchmark_item_in_another_case_is_found(spark):
+    # Made-up questions.
+    item = "On the 4th day a train from Oslo travels 60 km to Rome. How far does Mia get in 8 hours?"
+    forms = [item, item.lower(), item.upper(), item.title()]
+    docs = spark.createDataFrame(list(enumerate(forms)), DOCS)
+    items = spark.createDataFrame(list(enumerate(forms)), "item_id long, text string")
+    found = contamination.find_contamination(docs, items).collect()
+    assert {(r.document.id, r.item_id) for r in found if r.verbatim and r.share == 1.0} == {(d, i) for d in range(4) for i in range(4)}
