@@ -19,15 +19,16 @@ load cursor past its documents for good.
 
 from __future__ import annotations
 
-import glob
 import importlib
 import json
 import os
+import re
 import time
 import urllib.request
 from dataclasses import dataclass
 from typing import Iterator, Optional
 
+import pyarrow.fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -83,21 +84,30 @@ class HttpPages:
 class FolderPages:
     """Serves page ``n`` from the text file(s) under ``<root>/page_no=<n>/``.
 
-    A page past the last one is served as an empty last page.
+    ``root`` is a local path or the URI of a store that Arrow can read, such as
+    ``hdfs://``. A page past the last one is served as an empty last page; a
+    missing root is an error.
     """
 
     root: str
 
     def fetch(self, page: int, limit: int, since: Optional[str]) -> dict:
-        root = self.root[len("file:"):] if self.root.startswith("file:") else self.root
-        files = sorted(f for f in glob.glob(os.path.join(root, f"page_no={page}", "*"))
-                       if not os.path.basename(f).startswith(("_", ".")))
+        store, root = self._open()
+        found = store.get_file_info(pyarrow.fs.FileSelector(f"{root}/page_no={page}", allow_not_found=True))
+        files = sorted(f.path for f in found if f.is_file and not f.base_name.startswith(("_", ".")))
         if not files:
+            if store.get_file_info(root).type != pyarrow.fs.FileType.Directory:
+                raise FileNotFoundError(f"no folder of pages at {self.root}")
             return {"docs": [], "hasNextPage": False}
-        with open(files[0], encoding="utf-8") as fh:
-            body = fh.read().rstrip("\n")
+        with store.open_input_stream(files[0]) as stream:
+            body = stream.read().decode("utf-8").rstrip("\n")
         return _envelope(body, page)
 
+    def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        if re.match(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*:/", self.root):
+            return pyarrow.fs.FileSystem.from_uri(self.root)
+        return pyarrow.fs.LocalFileSystem(), os.path.abspath(self.root.removeprefix("file:"))
+
 
 def _envelope(body: str, page: int) -> dict:
     try:
@@ -139,20 +149,23 @@ def last_page(fetcher, limit: int = PAGE_LIMIT, since: Optional[str] = None) ->
     return hi, probes
 
 
-def fetcher_from_options(options: dict):
-    """Build the fetcher named by ``fetcher`` (``module:Class``, default
-    :class:`HttpPages`) with the ``url`` or ``root`` option."""
+def fetchers_from_options(options: dict) -> list:
+    """Build the fetchers named by ``fetcher`` (``module:Class``, default
+    :class:`HttpPages`): one for the ``url`` or ``root`` option, or one for each
+    of ``roots``."""
     spec = options.get("fetcher", "orbitflow.sources.paged:HttpPages")
     module, _, name = spec.partition(":")
     cls = getattr(importlib.import_module(module), name)
-    if "root" in options:
-        return cls(options["root"])
-    return cls(options["url"])
+    if "roots" in options:
+        return [cls(root) for root in json.loads(options["roots"])]
+    return [cls(options["root"] if "root" in options else options["url"])]
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
-        super().__init__((first, last))
+    def __init__(self, request: int, fetcher, first: int, last: int):
+        super().__init__((request, first, last))
+        self.request = request
+        self.fetcher = fetcher
         self.first = first
         self.last = last
 
@@ -165,23 +178,27 @@ class LaunchPagesReader(DataSourceReader):
         self.per_partition = int(options.get("pagesPerPartition", 4))
 
     def partitions(self):
-        fetcher = fetcher_from_options(self.options)
-        if "pages" in self.options:
-            pages = int(self.options["pages"])
-        else:
-            pages, _ = last_page(fetcher, self.limit, self.since)
+        ranges = []
         step = max(1, self.per_partition)
-        return [PageRange(p, min(p + step - 1, pages)) for p in range(1, pages + 1, step)]
-
-    def read(self, partition: PageRange) -> Iterator[tuple]:
-        fetcher = fetcher_from_options(self.options)
+        for request, fetcher in enumerate(fetchers_from_options(self.options)):
+            if "pages" in self.options:
+                pages = int(self.options["pages"])
+            else:
+                pages, _ = last_page(fetcher, self.limit, self.since)
+            ranges += [PageRange(request, fetcher, p, min(p + step - 1, pages)) for p in range(1, pages + 1, step)]
+        return ranges
+
+    def read(self, partition: Optional[PageRange]) -> Iterator[tuple]:
+        if partition is None:  # there are no requests
+            return
+        numbered = (partition.request,) if "roots" in self.options else ()
         for page in range(partition.first, partition.last + 1):
-            env = fetcher.fetch(page, self.limit, self.since)
+            env = partition.fetcher.fetch(page, self.limit, self.since)
             docs = env.get("docs")
             if not isinstance(docs, list):
                 continue
             for pos, doc in enumerate(docs):
-                yield (page, pos, json.dumps(doc, ensure_ascii=False))
+                yield (*numbered, page, pos, json.dumps(doc, ensure_ascii=False))
 
 
 class LaunchPagesSource(DataSource):
@@ -189,7 +206,9 @@ class LaunchPagesSource(DataSource):
     ``(page, pos, doc)`` with the document as JSON text.
 
     Options: ``url`` (with the default HTTP fetcher) or ``root`` and
-    ``fetcher`` (``module:Class``); ``limit`` (50); ``since`` (ISO instant);
+    ``fetcher`` (``module:Class``); ``roots``, a JSON list, instead of ``root``
+    reads several requests, and rows start with ``request``, the place in that
+    list from 0; ``limit`` (50); ``since`` (ISO instant);
     ``pages`` (skip discovery when known); ``pagesPerPartition`` (4).
     """
 
@@ -198,6 +217,8 @@ class LaunchPagesSource(DataSource):
         return "launch_pages"
 
     def schema(self):
+        if "roots" in self.options:
+            return StructType([StructField("request", IntegerType(), False), *ROW_SCHEMA])
         return ROW_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:

@@ -51,6 +51,23 @@ def test_paged_read_returns_every_document_once(spark):
     assert df.rdd.getNumPartitions() == 5
 
 
+def test_several_requests_are_read_in_one_load(spark):
+    roots = [write_pages(n)[0] for n in (120, 0, 51)]
+    register(spark)
+    pages = spark.read.format("launch_pages").option("fetcher", "orbitflow.sources.paged:FolderPages")
+    rows = pages.option("roots", json.dumps(roots)).load().collect()
+    assert sorted((r.request, json.loads(r.doc)["id"]) for r in rows) == sorted(
+        [(0, f"d{i}") for i in range(120)] + [(2, f"d{i}") for i in range(51)])
+    assert pages.option("roots", "[]").load().isEmpty()
+
+
+def test_missing_folder_of_pages_is_an_error():
+    with pytest.raises(FileNotFoundError):
+        last_page(FolderPages(os.path.join(tempfile.mkdtemp(prefix="pages-"), "none")))
+    with pytest.raises(Exception):
+        last_page(FolderPages("hdfs://no-such-host.invalid:1/pages"))
+
+
 def test_key_ranges_cover_every_value_once():
     preds = key_range_predicates("id", ["4", "8", "c"])
     assert preds[0] == '"id" < \'4\'' and preds[-1] == '"id" IS NULL'
