@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitflow.llm.batches import hashed_words, mix, slices
-from orbitflow.llm.keys import text_key
+from orbitflow.llm.keys import document_key, text_key
 from orbitflow.session import saved, ship_package
 
 SHINGLE = 5
@@ -189,6 +189,14 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("b").alias("node"), F.col("a").alias("top"))
 
 
+def _placed(docs: DataFrame, threshold: float) -> DataFrame:
+    """(doc_id, node, no_text, top) for each row of ``docs``: its text's key and group."""
+    tops = similar_groups(docs, threshold)
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("node"), F.col("text").isNull().alias("no_text"))
+    return saved(rows.join(tops, "node", "left")
+                 .select("doc_id", "node", "no_text", F.coalesce("top", "node").alias("top")), "placed")
+
+
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, group_id) for each row of ``docs``: group_id is the smallest doc_id
     among the document's exact and near copies, itself included.
@@ -197,18 +205,26 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts. A null text is in a group of its own. A row without doc_id is grouped
     like any other but names no group unless no other row can.
     """
-    tops = similar_groups(docs, threshold)
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("node"), F.col("text").isNull().alias("no_text"))
-    placed = saved(rows.join(tops, "node", "left")
-                   .select("doc_id", "no_text", F.coalesce("top", "node").alias("top")), "placed")
+    placed = _placed(docs, threshold)
     names = placed.where("not no_text").groupBy("top").agg(F.min("doc_id").alias("group_id"))
     return (placed.where("not no_text").join(names, "top").select("doc_id", "group_id")
             .union(placed.where("no_text").select("doc_id", F.col("doc_id").alias("group_id"))))
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that are copies of one with a smaller doc_id.
-    Rows with equal doc_id count as one document and stay or go together; rows
-    without one stay."""
-    copies = group_near_copies(docs, threshold).where("group_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of copies in ``docs``, that with the smallest doc_id.
+    Different texts with equal doc_id are different documents. Of rows with equal
+    doc_id and text one stays, also without a text. Rows without doc_id stay."""
+    placed = (_placed(docs, threshold).where("doc_id is not null")
+              .groupBy(F.struct(F.col("doc_id").alias("id"), F.col("node").alias("text")).alias("document"), "no_text", "top")
+              .agg(F.count("*").alias("n")))
+    texts = placed.where("not no_text")
+    first = texts.groupBy("top").agg(F.min("document").alias("first"))
+    copies = texts.join(first, "top").where("document <> first").select("document")
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    same = F.col("key").eqNullSafe(F.col("document"))
+    kept = rows.join(copies, same, "left_anti")
+    repeated = saved(placed.where("n > 1").select("document"), "repeated-documents")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

@@ -94,6 +94,15 @@ def test_near_copies(spark):
     assert near_copies.drop_near_copies(docs.where("false")).count() == 0
 
 
+def test_near_copies_with_repeated_ids(spark):
+    # Made-up texts.
+    base, other = (" ".join(f"{c}{k}" for k in range(50)) for c in "ab")
+    rows = [(3, base), (5, base), (5, other), (3, base), (7, None), (7, None), (None, "alone"), (None, "alone")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(3, base), (5, other), (7, None), (None, "alone"), (None, "alone")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 102), (101, 102)]
     found = dict(map(tuple, near_copies.components(spark.createDataFrame(links, "a long, b long")).collect()))
