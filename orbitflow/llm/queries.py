@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitflow.llm import (chat, contamination, language, mixture, near_copies, repeated_lines, repetition,
-                           substrings, token_files, toxicity)
+from orbitflow.llm import (chat, contamination, divergence, language, mixture, near_copies, negatives, packing,
+                           repeated_lines, repetition, substrings, token_files, toxicity)
 from orbitflow.llm.tokens import Tokenizer
 from orbitflow.session import read_table, saved, ship_package, work_dir
 
@@ -100,3 +100,21 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere."""
     kept = substrings.remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in token sequences of 4096 ids."""
+    vocabulary = packing.WordVocabulary(tokenizer_file("word_bpe_49k.json"))
+    pieces = packing.tokenized_pieces(read_table(spark, folder, "documents"), vocabulary, 4096)
+    digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return packing.pack(saved(digests, "pieces"), 4096)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth vector."""
+    return negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
