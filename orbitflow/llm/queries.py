@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of them."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    model = toxicity.fit(documents.join(labels, "doc_id"))
+    model = toxicity.fit(documents, labels)
     return (toxicity.with_toxicity(documents, model)
             .select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= 0.5).cast("int").alias("predicted")))

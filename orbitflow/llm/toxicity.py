@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitflow.llm.batches import WordMemory, slices
-from orbitflow.session import ship_package
+from orbitflow.session import saved, ship_package
 
 #: Lengths of the character n-grams; a word is marked at both ends.
 GRAMS = (3, 4, 5)
@@ -151,24 +151,45 @@ def train(texts: list[list[str]], labels: np.ndarray, size: int = 16, rounds: in
     return model()
 
 
-def fit(labelled: DataFrame, documents_per_class: int = 1500, **settings) -> ToxicityModel:
-    """Learn from ``labelled`` (text, toxic), toxic being 0 or 1.
+def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> pd.DataFrame:
+    """At most ``per_class`` documents of each class: (doc_id, text, toxic).
 
-    About ``documents_per_class`` whole texts of each class, picked by a hash of
-    the text, come to the driver and are trained on with the ``settings`` of
-    :func:`train`. Rows with a null or wordless text or another label are left out.
-    Without texts of both classes there is nothing to learn, and all score 0.
+    The ids are picked by a hash from ``labels`` alone; texts are then read for
+    those ids only, so no text is shuffled and copies of a text don't matter. If
+    none of a class's picks has a text with words, ten times as many are tried.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if set(sizes) != {0, 1}:
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = saved(known.withColumn("order", F.xxhash64("doc_id")), "labels")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    found = []
+    for toxic, size in sorted(sizes.items()):
+        own, tried = known.where(F.col("toxic") == toxic), per_class
+        while True:
+            picked = own.orderBy("order", "doc_id").limit(tried)
+            texts = (documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+                     .groupBy("doc_id", "order").agg(F.min("text").alias("text")).orderBy("order", "doc_id").limit(per_class).toPandas())
+            if len(texts) or tried >= size:
+                found.append(texts.assign(toxic=toxic))
+                break
+            tried *= 10
+    return pd.concat(found) if found else pd.DataFrame({"doc_id": [], "text": [], "toxic": []})
+
+
+def fit(documents: DataFrame, labels: DataFrame, documents_per_class: int = 1500, **settings) -> ToxicityModel:
+    """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic), toxic
+    being 0 or 1.
+
+    At most ``documents_per_class`` whole texts of each class come to the driver
+    and are trained on with the ``settings`` of :func:`train`. Documents without
+    words or label are left out. A doc_id with several labels is toxic if one
+    says so; of several texts the smallest counts. Without texts of both classes
+    there is nothing to learn, and all score 0.
+    """
+    sample = labelled_sample(documents, labels, documents_per_class)
+    if set(sample["toxic"]) != {0, 1}:
         return ToxicityModel(np.zeros(BUCKETS), -np.inf)
-    share = F.when(F.col("toxic") == 1, documents_per_class / sizes[1]).otherwise(documents_per_class / sizes[0])
-    sample = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-              .toPandas().sort_values(["text", "toxic"]))
-    texts = [t.lower().split() for t in sample["text"]]
-    some = np.array([bool(t) for t in texts])
-    return train([t for t in texts if t], sample["toxic"].to_numpy()[some], **settings)
+    sample = sample.sort_values(["text", "toxic"])
+    return train([t.lower().split() for t in sample["text"]], sample["toxic"].to_numpy(), **settings)
 
 
 def _score(model: ToxicityModel, remember: int):

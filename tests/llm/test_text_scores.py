@@ -66,14 +66,31 @@ def test_toxicity_finds_misspelled_insults(spark):
         words = list(rng.choice(plain, 60))
         if k % 2:
             words[int(rng.integers(60))] = str(rng.choice(["idiot", "stupid", "moron"]))
-        rows.append((" ".join(words), k % 2))
-    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), rare=1)  # there are only a few words
+        rows.append((k, " ".join(words), k % 2))
+    rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(rows, rows, rare=1)  # there are only a few words
     asked = [(1, "paper river idiiot window cloud garden"), (2, "paper river letter window cloud garden"), (3, None), (4, "")]
     found = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(
         spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert found[1] > 0.5 > found[2] and found[3] == found[4] == 0
 
 
+def test_toxicity_learns_from_both_classes_whatever_repeats(spark):
+    # Made-up texts: thousands of copies of one toxic text, and toxic rows without words.
+    rows = [(k, "you idiot " * 5, 1) for k in range(3000)] + [(k, f"river w{k} meadow", 0) for k in range(3000, 3400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = toxicity.labelled_sample(docs, docs, 300)
+    assert sample.groupby("toxic").size().to_dict() == {0: 300, 1: 300}
+    assert set(sample["doc_id"]) <= set(range(3400)) and sample["doc_id"].is_unique
+    few = docs.withColumn("text", F.when((F.col("toxic") == 0) | (F.col("doc_id") == 7), F.col("text")))
+    assert toxicity.labelled_sample(few, docs, 20).groupby("toxic").size().to_dict() == {0: 20, 1: 1}
+    model = toxicity.fit(docs.withColumn("toxicity", F.lit("x")), docs, rare=1)
+    found = toxicity.with_toxicity(docs.where("doc_id in (0, 3001)").withColumn("toxicity", F.lit("x")), model)
+    assert {r.doc_id: r.toxicity > 0.5 for r in found.collect()} == {0: True, 3001: False}
+    nothing = toxicity.fit(docs.where("false"), docs.where("false"))
+    assert max(r.toxicity for r in toxicity.with_toxicity(docs.limit(3), nothing).collect()) < 1e-9
+
+
 def test_longest_repeats_match_comparing_all_pairs():
     rng = np.random.default_rng(0)
     for _ in range(100):
