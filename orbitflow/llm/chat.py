@@ -19,8 +19,10 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitflow.llm.tokens import Tokenizer
 from orbitflow.session import ship_package
@@ -97,13 +99,15 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: int = 2
     ship_package(turns.sparkSession)
     conv = turns.schema["conv_id"].dataType.simpleString()
 
+    def tokens(role: pd.Series, text: pd.Series) -> pd.Series:
+        return pd.Series([len(tokenizer.encode(f"<|turn:{escape(r or '')}|>\n{escape(t or '')}<|end|>\n")) for r, t in zip(role, text)],
+                         dtype="int64")
+
     def turns_of(rows: Iterable[dict]) -> Iterator[Turn]:
         total = 0
         for row in rows:
-            role, body = escape(row["role"] or ""), escape(row["text"] or "")
-            size = len(tokenizer.encode(f"<|turn:{role}|>\n{body}<|end|>\n"))
-            yield Turn(role, body, total, total + size)
-            total += size
+            yield Turn(escape(row["role"] or ""), escape(row["text"] or ""), total, total + row["tokens"])
+            total += row["tokens"]
 
     def windows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
@@ -123,7 +127,9 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: int = 2
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     arrow = pa.schema([("conv_id", _arrow_type(turns, "conv_id")), ("window", pa.int64()), ("text", pa.string()),
                        ("repeated", pa.int64()), ("targets", span)])
-    return (turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
+    # Tokens are counted before the turns are dealt, so that a long conversation is counted by many tasks.
+    counted = turns.select("conv_id", "turn", "role", "text", F.pandas_udf(tokens, "long")("role", "text").alias("tokens"))
+    return (counted.repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "role", "text")
             .mapInArrow(lambda b: windows(b, arrow), f"conv_id {conv}, window long, text string, repeated long, "
                                                      "targets array<struct<start:long,end:long>>"))

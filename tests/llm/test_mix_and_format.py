@@ -1,6 +1,7 @@
 """Mixing, chat formatting and token files."""
 
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -82,3 +83,29 @@ def test_token_files_are_counted_across_blocks(spark):
         counts = token_files.count_tokens(spark, folder, order, tokens.end, block=block)
         found = {r.doc_id: r.n_tokens for r in order.join(counts, ["file", "nth"]).collect()}
         assert found == {k: len(tokens.encode(t or "")) for k, t in enumerate(texts)}
+
+
+def test_long_white_space_changes_no_tokens(monkeypatch):
+    texts = ["a    b", "    ", "x \n\n\t  ", "  \u00a0 y z   1", "a b c", " \n" * 9 + "!"]
+    ordinary = tokenizer()
+    expected = [ordinary.encode(t) for t in texts]
+    monkeypatch.setattr("orbitflow.llm.tokens.LONG_SPACE", 2)
+    monkeypatch.setattr("orbitflow.llm.tokens._SPACES", re.compile(r"[\t-\r \xa0]{2,}"))
+    assert [ordinary.encode(t) for t in texts] == expected
+    monkeypatch.undo()
+    for text in (" " * 10_000_000, "a" + "\n" * 10_000_000 + "b", "a" * 10_000_000, "!" * 10_000_000):
+        ids = ordinary.encode(text)
+        names = {i: b for b, i in ordinary.ranks.items()}
+        assert b"".join(names[i] for i in ids) == text.encode()
+
+
+def test_long_white_space_in_turns_and_files(spark):
+    text = "a" + " " * 2_000_000 + "b"
+    turns = spark.createDataFrame([(1, 0, "user", text)], "conv_id long, turn long, role string, text string")
+    assert chat.read_turns(chat.format_conversations(turns, tokenizer()).first().text) == [("user", text)]
+    assert chat.format_conversations(turns.where("false"), tokenizer()).count() == 0
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    for rows, n in ((docs, [len(tokenizer().encode(text))]), (docs.where("false"), [])):
+        folder = work_dir(spark, "token-test")
+        order = token_files.write_token_files(rows, folder, tokenizer())
+        assert [r.n_tokens for r in token_files.count_tokens(spark, folder, order, tokenizer().end).collect()] == n
