@@ -25,7 +25,7 @@ from orbitflow.session import saved, ship_package
 #: Probabilities are parts of this; each word counts as seen ``PRIOR`` times more.
 UNIT, PRIOR = 1_000_000_000, 5
 #: Text bytes counted at once, and probabilities compared at once.
-CHUNK_BYTES, CHUNK_CELLS = 16 << 20, 1 << 21
+CHUNK_BYTES, CHUNK_CELLS = 8 << 20, 1 << 16
 
 _LETTER = np.zeros(256, bool)
 _LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = _LETTER[0x80:] = True
