@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from orbitflow.functions.instants import launch_delay_seconds, parse_instant
 from orbitflow.operators.nested import known_mass_sum
 from orbitflow.operators.validate import validate
 from orbitflow.session import saved
-from orbitflow.sources.landed import landed_entries
+from orbitflow.sources.landed import PAGE_COLUMNS, chosen_pages, parse_envelope, run_order, unpack
 
 JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 
@@ -26,30 +29,46 @@ def doc_json(doc: Column) -> Column:
     return F.to_json(doc, JSON_WITH_NULLS)
 
 
-def typed_entries(landed: DataFrame, materialize: bool = True) -> DataFrame:
-    """Every landed entry of the chosen pages, validated and typed.
+def typed(entries: DataFrame) -> DataFrame:
+    """Unpacked entries, validated and typed.
+
+    Adds ``is_object``, ``faults``, ``valid``, ``doc`` (the normalised record, NULL
+    unless valid), and flat columns ``id``, ``upcoming``, ``date_utc`` and
+    ``launch_ts`` read from it. The entry variant itself is dropped.
+    """
+    return (validate(entries)
+            .withColumn("doc", F.when(F.col("valid"), normalised(F.col("doc"))))
+            .withColumn("id", F.col("doc.id"))
+            .withColumn("upcoming", F.col("doc.upcoming"))
+            .withColumn("date_utc", F.col("doc.date_utc"))
+            .withColumn("launch_ts", parse_instant(F.col("doc.date_utc")))
+            .drop("entry_v"))
+
+
+def unpacked_pages(landed: DataFrame, keep_pages: bool = False) -> DataFrame:
+    """The entries of the chosen copies of all pages, without their run's order."""
+    pages = parse_envelope(chosen_pages(landed.select(*PAGE_COLUMNS)))
+    return unpack(pages.select("fetch_run", "page_no", "fetched_at", "readable", "docs_v"), keep_pages)
+
 
-    Adds to the entry columns: ``is_object``, ``faults``, ``valid``, ``doc``
-    (the normalised record, NULL unless valid), and flat columns ``id``,
-    ``upcoming``, ``date_utc`` and ``launch_ts`` read from it. The entry
-    variant itself is dropped.
+def typed_runs(landed: DataFrame, prepare: Optional[Callable[[DataFrame], DataFrame]] = None) -> tuple[DataFrame, DataFrame]:
+    """Every landed entry, typed, and one row per fetch run (see :func:`run_order`).
 
-    With ``materialize`` the result is saved as a table under the session's
-    checkpoint directory and read back. Validation is the costly step: without the
-    checkpoint, a filter on ``valid`` would be pushed below the projections
-    and validate every entry twice, and every plan built on the result would
-    carry (and plan) the whole validation again.
+    Page bodies are read and validated once: the typed entries are saved as a
+    table under the session's checkpoint directory, with a row also for a page
+    that holds none, so that the runs follow from the same table. ``prepare``
+    changes the unpacked entries before they are validated.
     """
-    checked = validate(landed_entries(landed))
-    doc = normalised(F.col("doc"))
-    typed = (checked
-             .withColumn("doc", F.when(F.col("valid"), doc))
-             .withColumn("id", F.col("doc.id"))
-             .withColumn("upcoming", F.col("doc.upcoming"))
-             .withColumn("date_utc", F.col("doc.date_utc"))
-             .withColumn("launch_ts", parse_instant(F.col("doc.date_utc")))
-             .drop("entry_v"))
-    return saved(typed, "entries") if materialize else typed
+    entries = unpacked_pages(landed, keep_pages=True)
+    rows = saved(typed(prepare(entries) if prepare else entries), "entries")
+    runs = saved(run_order(rows.select("fetch_run", "page_no", "fetched_at", "readable").distinct()), "runs")
+    entries = rows.where("pos is not null").drop("fetched_at", "readable")
+    return entries.join(runs.select("fetch_run", "run_seq", "refused"), "fetch_run"), runs
+
+
+def typed_entries(landed: DataFrame) -> DataFrame:
+    """Every landed entry of the chosen pages, typed, with its run's order."""
+    return typed_runs(landed)[0]
 
 
 def load_columns(doc: Column) -> list[Column]:

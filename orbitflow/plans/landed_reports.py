@@ -14,7 +14,8 @@ from orbitflow.functions.coerce import json_string
 from orbitflow.functions.instants import parse_instant
 from orbitflow.operators.nested import known_mass_sum
 from orbitflow.operators.validate import fault_messages, is_required_field_fault
-from orbitflow.plans.documents import doc_json, typed_entries
+from orbitflow.plans.documents import doc_json, typed_entries, unpacked_pages
+from orbitflow.plans.documents import typed as typed_documents
 from orbitflow.plans.replay import OUTCOMES, Replay
 from orbitflow.sources.landed import (
     ENTRY_KEY, chosen_pages, landed_entries, mark_chosen, parse_envelope, run_order,
@@ -79,7 +80,7 @@ def typed_parse(landed: DataFrame) -> DataFrame:
     One projection with no filter: nothing is validated twice, so the
     entries are not materialised first.
     """
-    t = typed_entries(landed, materialize=False)
+    t = typed_documents(unpacked_pages(landed))
     return t.select(*KEY, "valid", F.col("doc.id").alias("id"), F.col("doc.name").alias("name"),
                     F.col("doc.flight_number").alias("flight_number"), F.col("doc.net").alias("net"),
                     F.col("doc.upcoming").alias("upcoming"), F.col("doc.date_unix").alias("date_unix"))

@@ -25,15 +25,15 @@ driver. The outcome of every entry then follows in one more pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Optional
+from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbitflow.plans.documents import load_columns, typed_entries
+from orbitflow.plans.documents import load_columns, typed_runs
 from orbitflow.session import checkpointed
-from orbitflow.sources.landed import ENTRY_KEY, chosen_pages, parse_envelope, run_order
+from orbitflow.sources.landed import ENTRY_KEY
 from orbitflow.sources.stored import launch_instants
 
 OUTCOMES = ("refused", "rejected", "upcoming", "late", "duplicate", "inserted")
@@ -79,7 +79,7 @@ def _advance(run_seqs: list[int], start: Optional[int], latest: dict[int, int])
 
 def _winners(cands: DataFrame, cursor_df: DataFrame) -> DataFrame:
     """First qualifying entry per id, given the per-run cursors."""
-    qualifying = (cands.join(F.broadcast(cursor_df.select("run_seq", "cursor")), "run_seq")
+    qualifying = (cands.join(cursor_df.select("run_seq", "cursor"), "run_seq")
                   .where(F.col("cursor").isNull() | (F.col("launch_ts") > F.col("cursor"))))
     first = F.min(F.struct("run_seq", "page_no", "pos", "launch_micros")).alias("w")
     return qualifying.groupBy("id").agg(first)
@@ -89,22 +89,17 @@ _FROM_STORED = object()
 
 
 def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
-           partitions: Optional[int] = None, start_cursor=_FROM_STORED) -> Replay:
+           partitions: Optional[int] = None, start_cursor=_FROM_STORED,
+           prepare: Optional[Callable[[DataFrame], DataFrame]] = None) -> Replay:
     """Replay every landed run in order against ``stored`` (None: empty table).
 
     ``stored`` is the stored table ``(id, launch_data, ingested_at)``; only
     its ids are read, plus its dates when ``start_cursor`` (the cursor before
-    the first run, in epoch microseconds or None) is not given.
+    the first run, in epoch microseconds or None) is not given. ``prepare``
+    changes the entries before they are validated.
     """
-    # Validated once and checkpointed, so every result below starts from a
-    # small plan.
-    entries = typed_entries(landed)
+    entries, runs = typed_runs(landed, prepare)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    # Runs come from the pages, so runs whose pages hold no entries count too.
-    pages = parse_envelope(chosen_pages(landed.select(
-        "page_uid", "fetch_run", "page_no", "fetched_at", "landed_at", "body")))
-    runs = checkpointed(run_order(pages.select("fetch_run", "page_no", "fetched_at", "readable")))
     run_seqs = sorted(int(r["run_seq"]) for r in runs.select("run_seq").collect())
 
     if stored is None:
@@ -115,12 +110,16 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
             start = latest.collect()[0]["m"]
         else:
             start = start_cursor
-        stored_ids = stored.select("id", F.lit(True).alias("pre_stored"))
+        stored_ids = stored.select("id")
 
+    # Candidates are followed by their keys alone; documents are joined at the end,
+    # for the winners.
     cands = (entries.where(~F.col("refused") & F.col("valid") & ~F.col("upcoming"))
-             .withColumn("launch_micros", F.unix_micros("launch_ts")))
+             .select(*ENTRY_KEY, "run_seq", "doc_id", "id", "launch_ts", "date_utc", F.unix_micros("launch_ts").alias("launch_micros")))
     if stored_ids is not None:
-        cands = cands.join(stored_ids, "id", "left")
+        # Of the stored ids only those that were delivered take part in the join.
+        known = stored_ids.join(cands.select("id").distinct(), "id", "left_semi").select("id", F.lit(True).alias("pre_stored"))
+        cands = cands.join(known, "id", "left")
     else:
         cands = cands.withColumn("pre_stored", F.lit(None).cast("boolean"))
     # Fixed here, before anything is appended: later reads of the stored
@@ -151,7 +150,7 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
 
     win_order = F.struct(F.col("win_run_seq"), F.col("win_page_no"), F.col("win_pos"))
     own_order = _entry_order()
-    cand_out = (cands.join(F.broadcast(cursor_df.select("run_seq", "cursor")), "run_seq")
+    cand_out = (cands.join(cursor_df.select("run_seq", "cursor"), "run_seq")
                 .join(winners, "id", "left")
                 .withColumn("outcome",
                             F.when(F.col("cursor").isNotNull() & (F.col("launch_ts") <= F.col("cursor")),
@@ -161,7 +160,7 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
                             .otherwise(F.lit("duplicate"))))
 
     other = (entries.where(F.col("refused") | ~F.col("valid") | F.col("upcoming"))
-             .join(F.broadcast(cursor_df.select("run_seq", "cursor")), "run_seq")
+             .join(cursor_df.select("run_seq", "cursor"), "run_seq")
              .withColumn("pre_stored", F.lit(None).cast("boolean"))
              .withColumn("outcome",
                          F.when(F.col("refused"), F.lit("refused"))
@@ -172,9 +171,9 @@ def replay(spark: SparkSession, landed: DataFrame, stored: Optional[DataFrame],
             "date_utc", "pre_stored"]
     outcomes = cand_out.select(*cols).unionByName(other.select(*cols))
 
-    inserted = (cand_out.where(F.col("outcome") == "inserted")
-                .select("id", "fetch_run", "run_seq", "page_no", "pos", "launch_ts", "doc",
-                        *load_columns(F.col("doc"))))
+    won = cand_out.where(F.col("outcome") == "inserted").select("run_seq", "page_no", "pos")
+    inserted = entries.join(won, ["run_seq", "page_no", "pos"], "left_semi").select(
+        "id", "fetch_run", "run_seq", "page_no", "pos", "launch_ts", "doc", *load_columns(F.col("doc")))
 
     ins_per_run = inserted.groupBy("run_seq").agg(
         F.count("*").alias("inserted"), F.max("launch_ts").alias("run_latest"))

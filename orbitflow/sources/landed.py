@@ -51,6 +51,9 @@ def chosen_pages(landed: DataFrame, partitions: Optional[int] = None) -> DataFra
                   .where(F.col("_rn") == 1).drop("_rn"))
 
 
+PAGE_COLUMNS = ("page_uid", "fetch_run", "page_no", "fetched_at", "landed_at", "body")
+
+
 def parse_envelope(pages: DataFrame) -> DataFrame:
     """Parse ``body`` once: adds ``body_v``, ``readable`` and ``docs_v``."""
     body_v = F.try_parse_json("body")
@@ -78,15 +81,17 @@ def run_order(pages: DataFrame) -> DataFrame:
                 .withColumn("refused", F.col("unreadable_pages") > 0))
 
 
-def unpack(pages: DataFrame) -> DataFrame:
+def unpack(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One row per element of each page's ``docs``: ``pos``, ``doc_id``,
     ``entry_v`` (the element as a variant) and ``entry`` (as JSON text).
 
-    Absent, null or non-array ``docs`` and unreadable bodies give no rows.
+    Absent, null or non-array ``docs``, empty ones and unreadable bodies give no
+    rows, or with ``keep_pages`` one row without ``pos``.
     """
+    explode = F.posexplode_outer if keep_pages else F.posexplode
     exploded = pages.select(
         *[c for c in pages.columns if c not in ("body", "body_v", "docs_v")],
-        F.posexplode("docs_v").alias("pos", "entry_v"),
+        explode("docs_v").alias("pos", "entry_v"),
     )
     return (exploded
             .withColumn("pos", F.col("pos").cast("int"))
@@ -98,10 +103,9 @@ def landed_entries(landed: DataFrame) -> DataFrame:
     """Entries of the chosen copies of all pages, with their run's order.
 
     Columns: ``fetch_run, page_no, pos, run_seq, refused, doc_id, entry,
-    entry_v``. The run table is one row per run and is joined by broadcast.
+    entry_v``. The run table has one row per run.
     """
-    pages = parse_envelope(chosen_pages(landed.select(
-        "page_uid", "fetch_run", "page_no", "fetched_at", "landed_at", "body")))
+    pages = parse_envelope(chosen_pages(landed.select(*PAGE_COLUMNS)))
     runs = run_order(pages.select("fetch_run", "page_no", "fetched_at", "readable"))
     entries = unpack(pages.select("fetch_run", "page_no", "body_v", "docs_v"))
-    return entries.join(F.broadcast(runs.select("fetch_run", "run_seq", "refused")), "fetch_run")
+    return entries.join(runs.select("fetch_run", "run_seq", "refused"), "fetch_run")
