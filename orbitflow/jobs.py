@@ -16,7 +16,9 @@ from orbitflow.plans import reports as R
 from orbitflow.plans import summary as S
 from orbitflow.plans.ingest import LaunchWarehouse, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
-from orbitflow.session import prepare, read_table, saved, table_path, work_dir
+from orbitflow.session import landing, prepare, read_table, saved, table_path, work_dir
+from orbitflow.streaming.ingest import IngestStream
+from orbitflow.streaming.runs import run_states, watch_runs
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,31 +253,31 @@ def revision_conflicts(spark, folder):
     return LR.revision_conflicts(_replay(spark, folder), _records(spark, folder))
 
 
-def _warehouse(spark, folder, with_base: bool) -> LaunchWarehouse:
+def new_warehouse(spark, folder, with_base: bool = True, kind=LaunchWarehouse) -> LaunchWarehouse:
+    """A warehouse without loads, over the stored and summary tables of ``folder``."""
     root = work_dir(spark, "warehouse")
     if with_base:
-        return LaunchWarehouse(root, base=table_path(folder, "launch_records"),
-                               base_summary=table_path(folder, "summary_state"))
-    return LaunchWarehouse(root)
+        return kind(root, base=table_path(folder, "launch_records"), base_summary=table_path(folder, "summary_state"))
+    return kind(root)
 
 
 def run_ingestion(spark, folder):
     """Load every landed run over launch_records; return the inserted launches."""
-    wh = _warehouse(spark, folder, with_base=True)
+    wh = new_warehouse(spark, folder)
     load_runs(spark, _landed(spark, folder), wh)
     return loaded_launches(spark, wh)
 
 
 def backfill_load(spark, folder):
     """Load every landed run into a new, empty stored table."""
-    wh = _warehouse(spark, folder, with_base=False)
+    wh = new_warehouse(spark, folder, with_base=False)
     load_runs(spark, _landed(spark, folder), wh)
     return loaded_launches(spark, wh)
 
 
 def refresh_summary(spark, folder):
     """The summary table after loading every landed run over launch_records."""
-    wh = _warehouse(spark, folder, with_base=True)
+    wh = new_warehouse(spark, folder)
     load_runs(spark, _landed(spark, folder), wh)
     return wh.summary(spark)
 
@@ -291,7 +293,7 @@ FROM raw_launches GROUP BY 1 ORDER BY 1
 
 def loaded_tables_sql(spark, folder):
     """Load every landed run, then ask the loaded tables by name for each year's share."""
-    wh = _warehouse(spark, folder, with_base=True)
+    wh = new_warehouse(spark, folder)
     load_runs(spark, _landed(spark, folder), wh)
     wh.name_tables(spark)
     return spark.sql(LAUNCHES_BY_YEAR)
@@ -318,3 +320,40 @@ def populate_payloads(spark, folder):
 def unresolved_payload_refs(spark, folder):
     catalog = read_table(prepare(spark), folder, "payload_catalog")
     return LR.unresolved_payload_refs(_landed(spark, folder), catalog)
+
+
+# --- streams --------------------------------------------------------------------------
+
+def completed_runs(spark, folder):
+    """Which fetch runs of feed_pages are whole, followed as a stream."""
+    root = work_dir(spark, "runs")
+    watch_runs(spark, landing(folder, "feed_pages"), f"{root}/states", f"{root}/progress").awaitTermination()
+    return run_states(spark, f"{root}/states").drop("run_seq")
+
+
+def _streamed(spark, folder) -> LaunchWarehouse:
+    """Every landed run, streamed into a new warehouse. Nothing more will land, so
+    runs that lack pages are loaded too."""
+    wh = new_warehouse(prepare(spark), folder)
+    IngestStream(wh, landing(folder, "landed_pages"), work_dir(spark, "stream")).catch_up(spark, incomplete=True)
+    return wh
+
+
+def stream_ingest(spark, folder):
+    return loaded_launches(spark, _streamed(spark, folder))
+
+
+def stream_run_counts(spark, folder):
+    return _streamed(spark, folder).read(spark, "run_counts").drop("load_batch")
+
+
+def stream_summary_refresh(spark, folder):
+    return _streamed(spark, folder).summary(spark)
+
+
+def stream_quarantine(spark, folder):
+    return _streamed(spark, folder).read(spark, "rejects").drop("load_batch")
+
+
+def stream_late_documents(spark, folder):
+    return _streamed(spark, folder).read(spark, "late").drop("load_batch")

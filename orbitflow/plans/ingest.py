@@ -9,23 +9,23 @@ A :class:`LaunchWarehouse` is a folder of tables written by loads:
 * ``summary_parts``: mergeable counts and sums of what each batch stored;
 * ``summary``: versions of the one-row summary table.
 
-All are partitioned by ``load_batch``. A batch is published by appending its
-partition, and only when that partition is absent: a job that fails before
-its commit leaves nothing visible, and redoing a batch that did commit writes
-nothing twice and changes no stored row. The stored table a load starts from
-is the optional read-only ``base`` table plus every appended batch before the
-current one.
-
-A warehouse is fed by one writer at a time (one stream, or batch loads run
-one after another), on a file system whose job commit publishes a partition
-at once.
+* ``unresolved``: payload ids without a record, where a load fills payloads in.
+
+All are partitioned by ``load_batch``, one for each fetch run. A load appends to
+every table and then lists its batches in ``commits``, in one file; readers see
+only the rows of listed batches. A load that stops earlier leaves nothing visible,
+and no stored row ever changes. The stored table a load starts from is the
+optional read-only ``base`` table plus every committed batch.
+
+A warehouse is fed by one writer at a time: one stream, or batch loads run one
+after another.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from typing import Optional
+from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,18 +95,26 @@ PARTS_TYPE = T.StructType([
 
 SUMMARY_VERSIONS_TYPE = T.StructType([*SUMMARY_TYPE.fields, T.StructField("load_batch", T.LongType(), True)])
 
-# The base table's own summary part is kept under this batch number.
 #: Batch numbers are handed out once: an attempt that fails leaves a gap.
 ATTEMPTS_TYPE = T.StructType([T.StructField("last_batch", T.LongType(), True)])
 
-#: A load's rows count once its batches are listed here. ``source`` and
-#: ``source_batch`` name the stream and its micro-batch, if any.
+#: A load's rows count once its batches are listed here, with who loaded them.
 COMMITS_TYPE = T.StructType([
     T.StructField("load_batch", T.LongType(), True),
     T.StructField("source", T.StringType(), True),
-    T.StructField("source_batch", T.LongType(), True),
 ])
 
+UNRESOLVED_TYPE = T.StructType([
+    T.StructField("fetch_run", T.LongType(), True),
+    T.StructField("page_no", T.IntegerType(), True),
+    T.StructField("pos", T.IntegerType(), True),
+    T.StructField("doc_id", T.StringType(), True),
+    T.StructField("outcome", T.StringType(), True),
+    T.StructField("payload_ids", T.ArrayType(T.StringType()), True),
+    T.StructField("load_batch", T.LongType(), True),
+])
+
+#: The batch that holds the summary part of the base table.
 BASE_SOURCE = "base"
 
 TABLES = {
@@ -116,6 +124,7 @@ TABLES = {
     "late": LATE_TYPE,
     "summary_parts": PARTS_TYPE,
     "summary": SUMMARY_VERSIONS_TYPE,
+    "unresolved": UNRESOLVED_TYPE,
 }
 
 
@@ -145,10 +154,6 @@ class LaunchWarehouse:
     def commits(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(COMMITS_TYPE).parquet(self.path("commits"))
 
-    def is_committed(self, spark: SparkSession, source: str, source_batch: int) -> bool:
-        return not self.commits(spark).where(
-            (F.col("source") == source) & (F.col("source_batch") == source_batch)).isEmpty()
-
     def reserve(self, spark: SparkSession, count: int) -> int:
         """The first of ``count`` batch numbers that no other attempt has had."""
         used = spark.read.schema(ATTEMPTS_TYPE).parquet(self.path("attempts")).agg(F.max("last_batch")).first()[0]
@@ -156,10 +161,9 @@ class LaunchWarehouse:
         self._add(spark, "attempts", [(first + count - 1,)], ATTEMPTS_TYPE)
         return first
 
-    def commit(self, spark: SparkSession, batches: list[int], source: Optional[str] = None,
-               source_batch: Optional[int] = None) -> None:
+    def commit(self, spark: SparkSession, batches: list[int], source: str) -> None:
         """Make the batches visible, all at once: they are listed in one new file."""
-        self._add(spark, "commits", [(b, source, source_batch) for b in batches], COMMITS_TYPE)
+        self._add(spark, "commits", [(b, source) for b in batches], COMMITS_TYPE)
 
     def _add(self, spark: SparkSession, table: str, rows: list[tuple], schema: T.StructType) -> None:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.path(table))
@@ -203,6 +207,16 @@ class LaunchWarehouse:
          .write.mode("append").partitionBy("load_batch").parquet(self.path(table)))
 
 
+def load_log(spark: SparkSession, wh: LaunchWarehouse) -> DataFrame:
+    """What each load did: (fetch_run, loaded_by, inserted, rejected, total_launches,
+    successful_launches), the totals being those of the summary after that run."""
+    runs = wh.read(spark, "run_counts").select("load_batch", "fetch_run", "inserted", "rejected")
+    by = wh.commits(spark).select("load_batch", F.col("source").alias("loaded_by"))
+    totals = wh.read(spark, "summary").where(F.col("id") == SUMMARY_ID).select("load_batch", "total_launches", "successful_launches")
+    return runs.join(by, "load_batch").join(totals, "load_batch").select(
+        "fetch_run", "loaded_by", "inserted", "rejected", "total_launches", "successful_launches")
+
+
 def loaded_launches(spark: SparkSession, wh: LaunchWarehouse) -> DataFrame:
     """Launches the loads appended, with the columns a load reports."""
     doc = F.from_json("launch_data", LAUNCH_TYPE)
@@ -212,35 +226,32 @@ def loaded_launches(spark: SparkSession, wh: LaunchWarehouse) -> DataFrame:
 def _ensure_base_part(spark: SparkSession, wh: LaunchWarehouse) -> None:
     """Summary part of the base table, computed once per warehouse."""
     base = wh.base_records(spark)
-    if base is None or wh.is_committed(spark, BASE_SOURCE, 0):
+    if base is None or not wh.commits(spark).where(F.col("source") == BASE_SOURCE).isEmpty():
         return
     batch = wh.reserve(spark, 1)
     wh.append("summary_parts", summary_parts(typed(base, *MEASURED_FIELDS)).withColumn("load_batch", F.lit(batch).cast("long")))
-    wh.commit(spark, [batch], BASE_SOURCE, 0)
+    wh.commit(spark, [batch], BASE_SOURCE)
 
 
-def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
-              source: Optional[str] = None, source_batch: Optional[int] = None) -> Optional[Replay]:
+def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse, source: str = "batch",
+              prepare: Optional[Callable[[DataFrame], DataFrame]] = None) -> Replay:
     """Load landed runs into the warehouse and refresh the summary.
 
-    Each fetch run becomes a batch, in run order. With ``source``, the id of a
-    stream, all runs are its one micro-batch ``source_batch``; if that was
-    committed before, nothing is done and None returned. Returns the replay,
-    whose ``inserted`` rows are the loaded launches.
+    Each fetch run becomes a batch, in run order, kept under the name of its
+    ``source``. ``prepare`` changes the entries before they are validated; a column
+    ``unresolved`` that it adds, an array of payload ids without a record, is stored
+    too. Returns the replay, whose ``inserted`` rows are the loaded launches.
 
     Nothing is visible before all tables are written: the last step lists the
     batches as committed. Rows of an attempt that stopped earlier are never
     read. One load at a time may write to a warehouse.
     """
     wh.ensure_tables(spark)
-    if source is not None and wh.is_committed(spark, source, source_batch):
-        log.info("micro-batch %s of stream %s is loaded already", source_batch, source)
-        return None
     _ensure_base_part(spark, wh)
     start = wh.read(spark, "summary_parts").agg(F.max(F.unix_micros("latest_launch_ts")).alias("m")).first()["m"]
     empty = wh.base is None and wh.commits(spark).isEmpty()
     stored_before = wh.stored(spark)
-    r = replay(spark, landed, None if empty else stored_before, start_cursor=start)
+    r = replay(spark, landed, None if empty else stored_before, start_cursor=start, prepare=prepare)
     # Every table below reads the outcomes or the inserted launches; compute
     # each once.
     r.outcomes = checkpointed(r.outcomes)
@@ -248,7 +259,7 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
 
     runs = r.run_table.select("fetch_run", "run_seq", "refused").collect()
     first_batch = wh.reserve(spark, max([1, *(x["run_seq"] for x in runs)]))
-    run_batches = [x.asDict() | {"load_batch": first_batch + (0 if source is not None else x["run_seq"] - 1)} for x in runs]
+    run_batches = [x.asDict() | {"load_batch": first_batch + x["run_seq"] - 1} for x in runs]
     batches = sorted({int(x["load_batch"]) for x in run_batches})
     for x in run_batches:
         if x["refused"]:
@@ -258,7 +269,7 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
                                      "fetch_run bigint, load_batch bigint")
 
     def in_batches(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(batch_df), "fetch_run")
+        return df.join(batch_df, "fetch_run")
 
     rejects = in_batches(LR.quarantine_rows(r.entries))
     counts = in_batches(LR.run_counts(r))
@@ -274,8 +285,11 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse,
     wh.append("late", late)
     wh.append("stored", stored_rows)
     wh.append("summary_parts", batch_parts)
+    if "unresolved" in r.entries.columns:
+        unresolved = r.entries.where(F.size("unresolved") > 0).select(*LR.KEY, F.col("unresolved").alias("payload_ids"))
+        wh.append("unresolved", in_batches(r.outcomes.join(unresolved, LR.KEY)))
     _refresh_summary(spark, wh, batch_parts, batches)
-    wh.commit(spark, batches or [first_batch], source, source_batch)
+    wh.commit(spark, batches or [first_batch], source)
     return r
 
 

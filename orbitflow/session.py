@@ -64,6 +64,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def landing(folder: str, name: str) -> str:
+    """Table ``name`` as a place where files land. It is given as a pattern, since a
+    stream refuses the plain path of a table that is one file."""
+    return table_path(folder, name) + "*"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
