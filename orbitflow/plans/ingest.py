@@ -233,6 +233,13 @@ def _ensure_base_part(spark: SparkSession, wh: LaunchWarehouse) -> None:
     wh.commit(spark, [batch], BASE_SOURCE)
 
 
+def load_cursor(spark: SparkSession, wh: LaunchWarehouse) -> Optional[int]:
+    """The latest stored launch instant in epoch microseconds, None if there is none."""
+    wh.ensure_tables(spark)
+    _ensure_base_part(spark, wh)
+    return wh.read(spark, "summary_parts").agg(F.max(F.unix_micros("latest_launch_ts"))).first()[0]
+
+
 def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse, source: str = "batch",
               prepare: Optional[Callable[[DataFrame], DataFrame]] = None) -> Replay:
     """Load landed runs into the warehouse and refresh the summary.
@@ -246,9 +253,7 @@ def load_runs(spark: SparkSession, landed: DataFrame, wh: LaunchWarehouse, sourc
     batches as committed. Rows of an attempt that stopped earlier are never
     read. One load at a time may write to a warehouse.
     """
-    wh.ensure_tables(spark)
-    _ensure_base_part(spark, wh)
-    start = wh.read(spark, "summary_parts").agg(F.max(F.unix_micros("latest_launch_ts")).alias("m")).first()["m"]
+    start = load_cursor(spark, wh)
     empty = wh.base is None and wh.commits(spark).isEmpty()
     stored_before = wh.stored(spark)
     r = replay(spark, landed, None if empty else stored_before, start_cursor=start, prepare=prepare)

@@ -5,16 +5,19 @@ says only whether a next page exists (``hasNextPage``; absent means no).
 Reading it page after page is sequential; here the number of pages is found
 first with :func:`last_page` (doubling, then bisection on the next-page
 flag: about ``2 * log2(pages)`` requests), and then page ranges are fetched
-by executors as the partitions of a Python data source.
-
-A fetcher is any object with ``fetch(page, limit, since) -> dict`` that
-returns the page envelope. It must be picklable, since executors call it.
-Two are provided: :class:`HttpPages`, which posts the paging request to a
-URL, and :class:`FolderPages`, which serves landed page bodies from a folder
-on storage every executor can read.
-
-A page whose body cannot be read fails the read: skipping it would move the
-load cursor past its documents for good.
+by executors as the partitions of a Python data source. The last range goes on
+until no next page is reported, so pages that appear meanwhile are read too. Of
+several requests each is read by one task, page by page.
+
+A fetcher is any object with ``text(page, limit, since) -> str``, which returns
+the page envelope as JSON text. It must be picklable, since executors call it.
+:class:`HttpPages` posts the paging request to a URL, :class:`FolderPages` serves
+landed page bodies from a folder on storage every executor can read, and
+:class:`FolderDocuments` serves saved documents as the source would.
+
+A page that is missing or cannot be read fails the read: skipping it would move
+the load cursor past its documents for good. Read as whole pages, a failure is a
+row of its own and ends only the request it belongs to.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ import re
 import time
 import urllib.request
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Iterator, Optional
 
 import pyarrow.fs
@@ -43,12 +47,29 @@ ROW_SCHEMA = StructType([
 ])
 
 
+WHOLE_PAGES = StructType([
+    StructField("page", IntegerType(), False),
+    StructField("body", StringType(), True),
+    StructField("error", StringType(), True),
+])
+
+
 class UnreadablePage(RuntimeError):
     pass
 
 
+class Pages:
+    """A source of pages; ``fetch`` parses what ``text`` returns."""
+
+    def text(self, page: int, limit: int, since: Optional[str]) -> str:
+        raise NotImplementedError
+
+    def fetch(self, page: int, limit: int, since: Optional[str]) -> dict:
+        return _envelope(self.text(page, limit, since), page)
+
+
 @dataclass
-class HttpPages:
+class HttpPages(Pages):
     """Posts ``{"query": ..., "options": {...}}`` paging requests to ``url``.
 
     ``since`` asks only for documents dated strictly after it. Requests have
@@ -66,14 +87,16 @@ class HttpPages:
                 "options": {"page": page, "limit": limit, "sort": {"flight_number": "asc"},
                             "populate": ["payloads"]}}
 
-    def fetch(self, page: int, limit: int, since: Optional[str]) -> dict:
+    def text(self, page: int, limit: int, since: Optional[str]) -> str:
         data = json.dumps(self.request_body(page, limit, since)).encode()
         req = urllib.request.Request(self.url, data=data, headers={"Content-Type": "application/json"})
         for attempt in range(self.retries + 1):
             try:
                 with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
-                    return _envelope(resp.read().decode("utf-8"), page)
-            except (OSError, ValueError):
+                    body = resp.read().decode("utf-8")
+                _envelope(body, page)
+                return body
+            except (OSError, ValueError, UnreadablePage):
                 if attempt == self.retries:
                     raise
                 time.sleep(2 ** attempt)
@@ -81,27 +104,23 @@ class HttpPages:
 
 
 @dataclass
-class FolderPages:
-    """Serves page ``n`` from the text file(s) under ``<root>/page_no=<n>/``.
-
-    ``root`` is a local path or the URI of a store that Arrow can read, such as
-    ``hdfs://``. A page past the last one is served as an empty last page; a
-    missing root is an error.
-    """
+class _Folder(Pages):
+    """``root`` is a local path or the URI of a store that Arrow can read, such as
+    ``hdfs://``. A missing root is an error."""
 
     root: str
 
-    def fetch(self, page: int, limit: int, since: Optional[str]) -> dict:
+    def _read(self, folder: str) -> Optional[str]:
+        """The text of the first file of a folder under the root, if there is one."""
         store, root = self._open()
-        found = store.get_file_info(pyarrow.fs.FileSelector(f"{root}/page_no={page}", allow_not_found=True))
+        found = store.get_file_info(pyarrow.fs.FileSelector(f"{root}{folder}", allow_not_found=True))
         files = sorted(f.path for f in found if f.is_file and not f.base_name.startswith(("_", ".")))
         if not files:
             if store.get_file_info(root).type != pyarrow.fs.FileType.Directory:
                 raise FileNotFoundError(f"no folder of pages at {self.root}")
-            return {"docs": [], "hasNextPage": False}
+            return None
         with store.open_input_stream(files[0]) as stream:
-            body = stream.read().decode("utf-8").rstrip("\n")
-        return _envelope(body, page)
+            return stream.read().decode("utf-8").rstrip("\n")
 
     def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:
         if re.match(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*:/", self.root):
@@ -109,6 +128,46 @@ class FolderPages:
         return pyarrow.fs.LocalFileSystem(), os.path.abspath(self.root.removeprefix("file:"))
 
 
+class FolderPages(_Folder):
+    """Serves page ``n`` as saved in the text file under ``<root>/page_no=<n>/``.
+
+    The pages are those of one request, so ``limit`` and ``since`` change nothing.
+    While the last page is searched, a page that isn't there counts as an empty
+    last page; when pages are read, it is an error.
+    """
+
+    def text(self, page: int, limit: int, since: Optional[str]) -> str:
+        body = self._read(f"/page_no={page}")
+        if body is None:
+            raise UnreadablePage(f"page {page} is missing")
+        return body
+
+    def fetch(self, page: int, limit: int, since: Optional[str]) -> dict:
+        body = self._read(f"/page_no={page}")
+        return {"docs": [], "hasNextPage": False} if body is None else _envelope(body, page)
+
+
+class FolderDocuments(_Folder):
+    """Serves saved documents as the source would: all, or those dated after
+    ``since``, ``limit`` a page. The text file in ``root`` has a line for each
+    document, in order: its instant in epoch microseconds, if any, a tab, and its
+    JSON text. A first line ``unreadable`` makes all pages unreadable."""
+
+    _answers = None
+
+    def text(self, page: int, limit: int, since: Optional[str]) -> str:
+        if self._answers is None:
+            lines = [line.split("\t", 1) for line in (self._read("") or "").split("\n") if line]
+            after = since and round(datetime.fromisoformat(since).timestamp() * 1_000_000)
+            self._answers = None if lines and lines[0] == ["unreadable"] else [
+                doc for at, doc in lines if since is None or at and int(at) > after]
+        if self._answers is None:
+            return "{"
+        docs = self._answers[(page - 1) * limit:page * limit]
+        more = json.dumps(page * limit < len(self._answers))
+        return f'{{"docs": [{", ".join(docs)}], "hasNextPage": {more}}}'
+
+
 def _envelope(body: str, page: int) -> dict:
     try:
         env = json.loads(body)
@@ -162,7 +221,10 @@ def fetchers_from_options(options: dict) -> list:
 
 
 class PageRange(InputPartition):
-    def __init__(self, request: int, fetcher, first: int, last: int):
+    """Pages ``first`` to ``last`` of a request; without ``last``, on until no next
+    page is reported."""
+
+    def __init__(self, request: int, fetcher: Pages, first: int, last: Optional[int]):
         super().__init__((request, first, last))
         self.request = request
         self.fetcher = fetcher
@@ -176,29 +238,38 @@ class LaunchPagesReader(DataSourceReader):
         self.limit = int(options.get("limit", PAGE_LIMIT))
         self.since = options.get("since")
         self.per_partition = int(options.get("pagesPerPartition", 4))
+        self.whole = options.get("content", "documents") == "pages"
 
     def partitions(self):
-        ranges = []
+        fetchers = fetchers_from_options(self.options)
+        if "roots" in self.options or self.whole:
+            return [PageRange(request, fetcher, 1, None) for request, fetcher in enumerate(fetchers)]
+        pages = int(self.options["pages"]) if "pages" in self.options else last_page(fetchers[0], self.limit, self.since)[0]
         step = max(1, self.per_partition)
-        for request, fetcher in enumerate(fetchers_from_options(self.options)):
-            if "pages" in self.options:
-                pages = int(self.options["pages"])
-            else:
-                pages, _ = last_page(fetcher, self.limit, self.since)
-            ranges += [PageRange(request, fetcher, p, min(p + step - 1, pages)) for p in range(1, pages + 1, step)]
-        return ranges
+        return [PageRange(0, fetchers[0], p, p + step - 1 if p + step <= pages else None) for p in range(1, pages + 1, step)]
 
     def read(self, partition: Optional[PageRange]) -> Iterator[tuple]:
         if partition is None:  # there are no requests
             return
         numbered = (partition.request,) if "roots" in self.options else ()
-        for page in range(partition.first, partition.last + 1):
-            env = partition.fetcher.fetch(page, self.limit, self.since)
-            docs = env.get("docs")
-            if not isinstance(docs, list):
-                continue
-            for pos, doc in enumerate(docs):
-                yield (*numbered, page, pos, json.dumps(doc, ensure_ascii=False))
+        page, more = partition.first, True
+        while more:
+            try:
+                body = partition.fetcher.text(page, self.limit, self.since)
+                envelope = _envelope(body, page)
+            except (OSError, UnreadablePage) as exc:
+                if not self.whole:
+                    raise
+                yield (*numbered, page, None, str(exc))
+                return
+            if self.whole:
+                yield (*numbered, page, body, None)
+            else:
+                docs = envelope.get("docs")
+                for pos, doc in enumerate(docs if isinstance(docs, list) else ()):
+                    yield (*numbered, page, pos, json.dumps(doc, ensure_ascii=False))
+            more = has_next(envelope) if partition.last is None else page < partition.last
+            page += 1
 
 
 class LaunchPagesSource(DataSource):
@@ -209,7 +280,9 @@ class LaunchPagesSource(DataSource):
     ``fetcher`` (``module:Class``); ``roots``, a JSON list, instead of ``root``
     reads several requests, and rows start with ``request``, the place in that
     list from 0; ``limit`` (50); ``since`` (ISO instant);
-    ``pages`` (skip discovery when known); ``pagesPerPartition`` (4).
+    ``pages`` (about how many there are, which skips the search for the last);
+    ``pagesPerPartition`` (4); ``content=pages`` for one row per page instead,
+    ``(page, body, error)``, of which the last of a failed request has an error.
     """
 
     @classmethod
@@ -217,9 +290,10 @@ class LaunchPagesSource(DataSource):
         return "launch_pages"
 
     def schema(self):
+        row = WHOLE_PAGES if self.options.get("content") == "pages" else ROW_SCHEMA
         if "roots" in self.options:
-            return StructType([StructField("request", IntegerType(), False), *ROW_SCHEMA])
-        return ROW_SCHEMA
+            return StructType([StructField("request", IntegerType(), False), *row])
+        return row
 
     def reader(self, schema) -> DataSourceReader:
         return LaunchPagesReader(self.options)
