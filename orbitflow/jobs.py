@@ -10,7 +10,9 @@ the session's checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orbitflow.operators.references import fill_in_payloads
 from orbitflow.plans import landed_reports as LR
 from orbitflow.plans import reports as R
 from orbitflow.plans import summary as S
@@ -299,6 +301,14 @@ def loaded_tables_sql(spark, folder):
     return spark.sql(LAUNCHES_BY_YEAR)
 
 
+def load_then_report(spark, folder):
+    """Load every landed run, then run the headline reports on the loaded table by name."""
+    wh = new_warehouse(spark, folder)
+    load_runs(spark, _landed(spark, folder), wh)
+    wh.name_tables(spark)
+    return R.report_measures(spark, "raw_launches")
+
+
 def merge_latest_versions(spark, folder):
     """The stored launches brought up to date, written as a new table and read back."""
     merged = LR.merge_latest_versions(_landed(spark, folder), _records(spark, folder))
@@ -357,3 +367,16 @@ def stream_quarantine(spark, folder):
 
 def stream_late_documents(spark, folder):
     return _streamed(spark, folder).read(spark, "late").drop("load_batch")
+
+
+def load_unpopulated_runs(spark, folder):
+    """Stream the runs of feed_pages that are whole, filling in payload records from
+    the catalog; return the inserted launches, each with its payload ids left open."""
+    catalog = read_table(prepare(spark), folder, "payload_catalog")
+    wh = new_warehouse(spark, folder)
+    IngestStream(wh, landing(folder, "feed_pages"), work_dir(spark, "stream"),
+                 prepare=lambda entries: fill_in_payloads(entries, catalog)).catch_up(spark)
+    dropped = (wh.read(spark, "unresolved").where("outcome = 'inserted'")
+               .select("fetch_run", F.col("doc_id").alias("id"), F.size("payload_ids").alias("unresolved")))
+    return (loaded_launches(spark, wh).join(dropped, ["fetch_run", "id"], "left")
+            .select("id", "fetch_run", "name", "payload_count", "known_mass_kg", F.coalesce("unresolved", F.lit(0)).alias("unresolved")))

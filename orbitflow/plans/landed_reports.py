@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orbitflow.functions.coerce import json_string
 from orbitflow.functions.instants import parse_instant
 from orbitflow.operators.nested import known_mass_sum
+from orbitflow.operators.references import fill_in_payloads
 from orbitflow.operators.validate import fault_messages, is_required_field_fault
 from orbitflow.plans.documents import doc_json, typed_entries, unpacked_pages
 from orbitflow.plans.documents import typed as typed_documents
@@ -287,66 +288,25 @@ def revision_conflicts(r: Replay, stored: DataFrame) -> DataFrame:
 
 # --- payload references -----------------------------------------------------------------
 
-CATALOG_RECORD = ("name", "type", "mass_kg", "mass_lbs", "orbit",
-                  "customers", "nationalities", "manufacturers")
-
-
-def payload_references(landed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per payloads element of object entries that hold at least one
-    bare id, with the catalog record an id resolves to (exact match).
-
-    The catalog is joined on ``payload_id``; Spark broadcasts it only when its
-    measured size is under the broadcast threshold, else shuffles both sides.
-    """
-    e = landed_entries(landed)
-    payloads = F.try_variant_get("entry_v", "$.payloads", "array<variant>")
-    holders = e.where(F.exists(payloads, lambda x: F.schema_of_variant(x) == "STRING"))
-    elements = holders.select(*KEY, "doc_id", "entry_v",
-                              F.posexplode(payloads).alias("ref_pos", "element"))
-    elements = (elements.withColumn("ref_pos", F.col("ref_pos").cast("int"))
-                .withColumn("ref", json_string(F.col("element"))))
-    records = catalog.select(
-        F.col("payload_id").alias("ref"),
-        F.struct(*CATALOG_RECORD, F.col("payload_id").alias("id")).alias("record"))
-    return elements.join(records, "ref", "left")
-
-
 def populate_payloads(landed: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace bare payload ids with their catalog records.
 
-    Returns ``(summary, documents)``: per entry the resulting payload ids in
-    order with resolved and dropped counts, and the populated entry as JSON
-    text, ready for validation. Ids with no record are dropped; objects stay
-    as they are; order is kept.
+    Returns ``(summary, documents)`` of the entries that held one: the resulting
+    payload ids in order with resolved and dropped counts, and the populated
+    entry as JSON text, ready for validation.
     """
-    refs = payload_references(landed, catalog)
-    is_ref = F.col("ref").isNotNull()
-    found = F.col("record").isNotNull()
-    kept_json = F.when(~is_ref, F.to_json("element")).when(found, F.to_json("record"))
-    kept_id = F.when(~is_ref, json_string(F.try_variant_get("element", "$.id", "variant"))) \
-        .when(found, F.col("ref"))
-    per_entry = refs.groupBy(*KEY, "doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("ref_pos", kept_json.alias("json"), kept_id.alias("id"))))
-        .alias("items"),
-        F.count(F.when(is_ref & found, 1)).cast("int").alias("resolved"),
-        F.count(F.when(is_ref & ~found, 1)).cast("int").alias("dropped"),
-        F.first("entry_v").alias("entry_v"))
-    kept = F.filter("items", lambda x: x["json"].isNotNull())
-    summary = per_entry.select(*KEY, "doc_id",
-                               F.transform(kept, lambda x: x["id"]).alias("payload_ids"),
-                               "resolved", "dropped")
-    fields = F.try_variant_get("entry_v", "$", "map<string,variant>")
-    new_payloads = F.parse_json(F.concat(F.lit("["),
-                                         F.array_join(F.transform(kept, lambda x: x["json"]), ","),
-                                         F.lit("]")))
-    populated = F.map_concat(F.map_filter(fields, lambda k, v: k != "payloads"),
-                             F.create_map(F.lit("payloads"), new_payloads))
-    documents = per_entry.select(*KEY, "doc_id", F.to_json(populated).alias("entry"))
-    return summary, documents
+    filled = fill_in_payloads(unpacked_pages(landed), catalog).where("resolved is not null")
+    payloads = F.try_variant_get("entry_v", "$.payloads", "array<variant>")
+    summary = filled.select(*KEY, "doc_id",
+                            F.transform(payloads, lambda x: json_string(F.try_variant_get(x, "$.id", "variant"))).alias("payload_ids"),
+                            "resolved", F.size("unresolved").alias("dropped"))
+    return summary, filled.select(*KEY, "doc_id", F.to_json("entry_v").alias("entry"))
 
 
 def unresolved_payload_refs(landed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Bare payload ids in landed documents with no catalog record."""
-    refs = payload_references(landed, catalog)
-    return (refs.where(F.col("ref").isNotNull() & F.col("record").isNull())
-            .select(*KEY, "ref_pos", F.col("ref").alias("payload_id")))
+    payloads = F.try_variant_get("entry_v", "$.payloads", "array<variant>")
+    refs = (unpacked_pages(landed).select(*KEY, F.posexplode(F.transform(payloads, json_string)).alias("ref_pos", "payload_id"))
+            .where("payload_id is not null"))
+    return refs.join(catalog.select("payload_id"), "payload_id", "left_anti").select(
+        *KEY, F.col("ref_pos").cast("int").alias("ref_pos"), "payload_id")

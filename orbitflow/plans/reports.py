@@ -14,7 +14,9 @@ whatever its offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitflow.functions.coerce import json_integer, json_string
@@ -392,3 +394,35 @@ def json_field_extract(records: DataFrame) -> DataFrame:
 def serialize_documents(records: DataFrame) -> DataFrame:
     """Stored documents written back as JSON with every field, nulls kept."""
     return typed(records).select("id", F.to_json("doc", JSON_WITH_NULLS).alias("doc_json"))
+
+
+# --- reports on tables by name ------------------------------------------------------
+
+#: The headline reports: what each computes, the order of its rows, and the columns
+#: that name a row.
+HEADLINE = {
+    "yearly_success_rate": (yearly_success_rate, ("launch_year",), "launch_year", None),
+    "top_payload_mass": (top_payload_mass, ("total_payload_mass_kg desc", "launch_id"), "launch_id", "launch_name"),
+    "yearly_delay": (yearly_delay, ("launch_year",), "launch_year", None),
+    "site_utilization": (site_utilization, ("total_launches desc", "launchpad_id"), "launchpad_id", None),
+}
+
+
+def report_on(spark: SparkSession, report: str, table: str = "raw_launches") -> DataFrame:
+    """A headline report on the launches that SQL knows under the name ``table``."""
+    return HEADLINE[report][0](spark.table(table))
+
+
+def report_measures(spark: SparkSession, table: str = "raw_launches") -> DataFrame:
+    """All headline reports on ``table`` as one: (report, position, group_key, label,
+    measure, value), with a row for each number of each of their rows."""
+    parts = []
+    for name, (_, order, key, label) in HEADLINE.items():
+        rows = report_on(spark, name, table)
+        numbers = [c for c in rows.columns if c not in (key, label)]
+        measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+        position = F.row_number().over(Window.orderBy(*[F.expr(c.removesuffix(" desc")).desc() if c.endswith(" desc") else F.asc_nulls_last(c)
+                                                        for c in order]))
+        parts.append(rows.select(F.lit(name).alias("report"), position.alias("position"), F.col(key).cast("string").alias("group_key"),
+                                 (F.col(label) if label else F.lit(None)).cast("string").alias("label"), F.inline(measures)))
+    return reduce(DataFrame.union, parts)
