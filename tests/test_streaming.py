@@ -5,9 +5,9 @@ import tempfile
 import pytest
 
 from orbitflow.plans import landed_reports as LR
-from orbitflow.plans.ingest import LaunchWarehouse, load_runs, loaded_launches
+from orbitflow.plans.ingest import LaunchWarehouse, load_log, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
-from orbitflow.streaming.ingest import IngestStream, run_until_caught_up
+from orbitflow.streaming.ingest import IngestStream
 
 from test_load_golden import BATCH_1, BATCH_2
 from landed import landed
@@ -17,28 +17,28 @@ class Stop(RuntimeError):
     pass
 
 
-class StopOnceAfterWrites(IngestStream):
-    stopped = False
+class Stopping(LaunchWarehouse):
+    """Stops once, after writing ``table``."""
 
-    def process_batch(self, batch, batch_id):
-        super().process_batch(batch, batch_id)
-        if batch_id == 0 and not StopOnceAfterWrites.stopped:
-            StopOnceAfterWrites.stopped = True
-            raise Stop("stopped before the commit of batch 0")
+    table = "stored"
+
+    def append(self, name, df):
+        super().append(name, df)
+        if name == self.table:
+            self.table = None
+            raise Stop(f"stopped after writing {name}")
 
 
 @pytest.mark.parametrize("stop", [False, True])
 def test_stream_matches_batch(spark, stop):
     root = tempfile.mkdtemp(prefix="stream-")
     pages = landed(spark, [[BATCH_1], [BATCH_2]])
-    for run in (1, 2):
-        pages.where(f"fetch_run = {run}").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    pages.repartition(2).write.parquet(f"{root}/landing")
     wh = LaunchWarehouse(f"{root}/warehouse")
     if stop:
-        StopOnceAfterWrites.stopped = False
-        with pytest.raises(Exception):
-            run_until_caught_up(spark, f"{root}/landing", wh, f"{root}/ckpt", StopOnceAfterWrites(wh))
-    run_until_caught_up(spark, f"{root}/landing", wh, f"{root}/ckpt")
+        with pytest.raises(Stop):
+            IngestStream(Stopping(wh.root), f"{root}/landing", f"{root}/ckpt").catch_up(spark)
+    IngestStream(wh, f"{root}/landing", f"{root}/ckpt").catch_up(spark)
     streamed = sorted(tuple(r) for r in loaded_launches(spark, wh).collect())
     batch = sorted(tuple(r) for r in LR.run_ingestion_rows(replay(spark, pages, None)).collect())
     assert streamed == batch
@@ -54,25 +54,23 @@ def test_stream_after_a_batch_load_and_with_a_new_checkpoint(spark):
     pages = landed(spark, [[BATCH_1], [BATCH_2]])
     wh = LaunchWarehouse(f"{root}/warehouse")
     load_runs(spark, pages.where("fetch_run = 1"), wh)
-    pages.where("fetch_run = 2").coalesce(1).write.parquet(f"{root}/landing")
+    pages.write.parquet(f"{root}/landing")
     for checkpoint in ("first", "second"):
-        run_until_caught_up(spark, f"{root}/landing", wh, f"{root}/{checkpoint}")
+        IngestStream(wh, f"{root}/landing", f"{root}/{checkpoint}").catch_up(spark)
         assert sorted(r.id for r in loaded_launches(spark, wh).collect()) == ["a", "b", "c", "d", "e", "j"]
     assert wh.summary(spark).first().total_launches == 6
+    log = sorted((r.fetch_run, r.loaded_by, r.inserted, r.total_launches) for r in load_log(spark, wh).collect())
+    assert log == [(1, "batch", 5, 5), (2, "stream", 1, 6)]
 
 
 @pytest.mark.parametrize("table", ["rejects", "stored", "summary"])
 def test_a_load_stopped_between_tables_leaves_nothing_and_is_redone(spark, table):
-    class Stopping(LaunchWarehouse):
-        def append(self, name, df):
-            super().append(name, df)
-            if name == table:
-                raise Stop(f"stopped after writing {name}")
-
     root = tempfile.mkdtemp(prefix="load-")
     pages = landed(spark, [[BATCH_1], [BATCH_2]])
+    stopping = Stopping(root)
+    stopping.table = table
     with pytest.raises(Stop):
-        load_runs(spark, pages, Stopping(root))
+        load_runs(spark, pages, stopping)
     wh = LaunchWarehouse(root)
     assert wh.stored(spark).isEmpty() and wh.summary(spark).isEmpty()
     load_runs(spark, pages, wh)
