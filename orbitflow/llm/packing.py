@@ -14,8 +14,10 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,42 @@ from orbitflow.llm.batches import slices
 from orbitflow.session import ship_package
 
 END_ID = 1
+#: A stop after a word. The vocabulary parts it from the word anyway, and knows no
+#: capitals, so words are looked up without both.
+_STOP = re.compile(rb"([.,;:!?])(?<=[a-z0-9].)(?=[ \t-\r]|$)")
+
+
+class _Words:
+    """The ids of the words seen so far, and a tokenizer for others."""
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.between = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        # A word has no space, so this key is free; it stands for the end of a text.
+        self.at = {b" ": 0}
+        self.lengths, self.ids = np.ones(1, np.int64), np.full(1, END_ID, np.uint32)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words many at a time, with a NUL word after each; those that hold
+        a NUL are encoded alone."""
+        plain, odd = [w.decode() for w in words if b"\0" not in w], [w for w in words if b"\0" in w]
+        runs = [" \0 ".join([*plain[k:k + 500], ""]) for k in range(0, len(plain), 500)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = ids == self.between[0]
+        alone = [np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, np.uint32) for w in odd]
+        self.at.update(zip([w for w in words if b"\0" not in w] + odd, range(len(self.at), len(self.at) + len(words))))
+        self.lengths = np.concatenate([self.lengths, np.diff(np.flatnonzero(ends), prepend=-1) - 1, np.array(list(map(len, alone)), np.int64)])
+        self.ids = np.concatenate([self.ids, ids[~ends], *alone])
+
+
+#: By vocabulary. Spark reuses a worker's process for later tasks, which then know its words.
+_WORKER: dict[str, _Words] = {}
 
 
 class WordVocabulary:
@@ -36,50 +74,35 @@ class WordVocabulary:
     each distinct word is encoded once per worker. At most ``remember`` words are
     kept, or those of one run of texts if they are more."""
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
             self.spec = file.read()
         self.remember = remember
-        self._tokenizer = None
-
-    def __getstate__(self):
-        return {"spec": self.spec, "remember": self.remember, "_tokenizer": None}
-
-    def _forget(self) -> None:
-        # A word has no space, so this key is free; it stands for the end of a text.
-        self.at = {b" ": 0}
-        self.lengths, self.ids = np.ones(1, np.int64), np.full(1, END_ID, np.uint32)
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-        self.at.update(zip(words, range(len(self.at), len(self.at) + len(words))))
-        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
-        self.ids = np.concatenate([self.ids, *(np.array(ids, np.uint32) for ids in found)])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, each text followed by the end id, and
         the number of ids of each text."""
-        if self._tokenizer is None:
-            from tokenizers import Tokenizer
-            self._tokenizer = Tokenizer.from_str(self.spec)
-            self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-            self._forget()
+        if self.spec not in _WORKER:
+            _WORKER[self.spec] = _Words(self.spec)
+        known = _WORKER[self.spec]
         words, ends = [], np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
-            words += text.split()
+            words += _STOP.sub(rb" \1", text.lower()).split()
             words.append(b" ")
             ends[k] = len(words)
-        fresh = set(words) - self.at.keys()
+        word = np.fromiter(map(known.at.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(word < 0)
+        fresh = {words[k] for k in missing}
+        if len(known.at) + len(fresh) > self.remember:
+            known.forget()
+            missing, fresh = np.arange(len(words)), set(words) - known.at.keys()
         if fresh:
-            if len(self.at) + len(fresh) > self.remember:
-                self._forget()
-                fresh = set(words) - self.at.keys()
-            self._learn(sorted(fresh))
-        word = np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[word]
+            known.learn(sorted(fresh))
+            word[missing] = [known.at[words[k]] for k in missing]
+        lengths = known.lengths[word]
         after = np.cumsum(lengths)
-        first = (np.cumsum(self.lengths) - self.lengths)[word]
-        ids = self.ids[np.arange(after[-1]) + np.repeat(first - after + lengths, lengths)]
+        first = (np.cumsum(known.lengths) - known.lengths)[word]
+        ids = known.ids[np.arange(after[-1]) + np.repeat(first - after + lengths, lengths)]
         return ids, np.diff(after[ends - 1], prepend=0)
 
 

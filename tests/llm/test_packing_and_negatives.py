@@ -40,7 +40,7 @@ def test_packed_pieces_hold_all_tokens(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    texts = [None, "", "one Two  three's", "word " * 100, "a\x1cb c <|endoftext|>", "x" * 90_000, "é́ ́Σας", "word " * 100, "q " * 63]
+    texts = [None, "", "one Two  three's, A.b. c!? (d). \".\" É. 5.", "word " * 100, "a\x1cb c <|endoftext|>. \0 x\0y\0", "x" * 90_000, "é́ ́Σας", "word " * 100, "q " * 63]
     docs = spark.createDataFrame([(k % 7, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
     packed = packing.pack(saved(packing.tokenized_pieces(docs, packing.WordVocabulary(path), 64), "pieces"), 64).collect()
     expected = [(k % 7, plain.encode(t or "", add_special_tokens=False).ids + [1]) for k, t in enumerate(texts)]
