@@ -15,6 +15,7 @@ among the pieces of its length.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -65,7 +66,8 @@ class _Words:
         self.ids = np.concatenate([self.ids, ids[~ends], *alone])
 
 
-#: By vocabulary. Spark reuses a worker's process for later tasks, which then know its words.
+#: The words of the vocabulary object last used. Spark reuses a worker's process for
+#: later tasks of a job, which then know its words; another job starts anew.
 _WORKER: dict[str, _Words] = {}
 
 
@@ -77,14 +79,15 @@ class WordVocabulary:
     def __init__(self, path: str, remember: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
             self.spec = file.read()
-        self.remember = remember
+        self.remember, self.key = remember, uuid.uuid4().hex
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, each text followed by the end id, and
         the number of ids of each text."""
-        if self.spec not in _WORKER:
-            _WORKER[self.spec] = _Words(self.spec)
-        known = _WORKER[self.spec]
+        if self.key not in _WORKER:
+            _WORKER.clear()
+            _WORKER[self.key] = _Words(self.spec)
+        known = _WORKER[self.key]
         words, ends = [], np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
             words += _STOP.sub(rb" \1", text.lower()).split()
