@@ -1,23 +1,26 @@
 """Near copies of documents, found with weighted minimum hashing by darts.
 
-A document is the set of its five-word shingles. Every shingle has an endless
-row of hashed darts, each with a rank and a coordinate; the earliest dart of
-each coordinate, over all shingles, is the document's signature. Two documents
-share a coordinate's dart with a probability equal to their weighted Jaccard
-similarity. Darts are thrown in order of rank and only until every coordinate
-is hit, so a signature costs little more than reading the shingles.
+A document is its five-word shingles, each weighted by how often it occurs.
+Every shingle has an endless row of hashed darts, each with a rank and a
+coordinate; the earliest dart of each coordinate, over all shingles, is the
+document's signature. Two documents share a coordinate's dart with a probability
+equal to their weighted Jaccard similarity. Darts are thrown in order of rank and
+only until every coordinate is hit, so a signature costs little more than reading
+the shingles.
 
 Of the documents that agree on a whole band of coordinates, one after the other
 is compared with the rest, shingle by shingle, until they are in one group or no
-more are joined. Groups are the connected components of the links that hold. No
-band is expanded into pairs.
+more are joined. Texts of bands that still hold several groups are then joined
+on their rarest shingles, one of which any two similar texts must share. Groups
+are the connected components of the links that hold. No band is expanded into
+pairs.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitflow.llm.batches import hashed_words, mix, slices
@@ -89,7 +92,7 @@ def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in slices(texts):
             owner, keys, counts = shingles(texts[part])
             n = part.stop - part.start
-            found = signatures(owner, keys, np.ones(len(keys)), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+            found = signatures(owner, keys, counts, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
             band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
             for k in range(ROWS):
                 band = mix(band * _GOLDEN + found[:, :, k])
@@ -103,12 +106,12 @@ def _similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.S
         both, out = [x for pair in zip(a, b) for x in pair], []
         for k in range(0, len(both), 400):
             part = both[k:k + 400]
-            owner, keys, _ = shingles(part)
-            pair = owner // 2
-            order = np.lexsort((keys, pair))
-            same = (np.diff(keys[order]) == 0) & (np.diff(pair[order]) == 0)
-            shared = np.bincount(pair[order][1:][same], minlength=len(part) // 2)
-            out.append(shared / np.maximum(np.bincount(pair, minlength=len(part) // 2) - shared, 1))
+            owner, keys, counts = shingles(part)
+            order = np.lexsort((keys, owner // 2))
+            pair, keys, counts = owner[order] // 2, keys[order], counts[order]
+            same = np.flatnonzero((np.diff(keys) == 0) & (np.diff(pair) == 0))
+            shared = np.bincount(pair[same], np.minimum(counts[same], counts[same + 1]), len(part) // 2)
+            out.append(shared / np.maximum(np.bincount(pair, counts, len(part) // 2) - shared, 1))
         yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
 
@@ -120,6 +123,38 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
                  .where(F.col("similarity") >= threshold).select("a", "b"), "similar")
 
 
+def _weighted_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts = list(batch["text"])
+        for part in slices(texts):
+            owner, keys, counts = shingles(texts[part])
+            size = np.bincount(owner, counts, part.stop - part.start).astype(np.int64)
+            rows = batch[["node", "top"]].iloc[part].iloc[owner]
+            yield rows.assign(size=size[owner], shingle=keys.view(np.int64), weight=counts)
+
+
+def rare_shingle_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of keys in ``texts`` (node, top, text), of different top,
+    that can have at least ``threshold`` similarity. No such pair is left out.
+
+    Shingles are ordered from rare to frequent. All that two texts share comes at
+    or after the first shingle they share, so that one stands where enough of
+    either text is still to come: ``threshold`` of the longer text, and more of
+    the shorter one, whose every shingle counts for a larger part."""
+    all_shingles = saved(texts.mapInPandas(
+        _weighted_shingles, "node long, top long, size long, shingle long, weight long"), "open-shingles")
+    shared = all_shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    onward = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    part = F.sum("weight").over(onward) / F.col("size") + 1e-9
+    rare = saved(all_shingles.join(shared, "shingle").withColumn("part", part).where(F.col("part") >= threshold)
+                 .select("shingle", "node", "top", "size", "part"), "rare-shingles")
+    short = rare.where(F.col("part") >= 2 * threshold / (1 + threshold)).alias("s")
+    return (short.join(rare.alias("l"), "shingle")
+            .where((F.col("s.size") <= F.col("l.size")) & (F.col("s.size") >= threshold * F.col("l.size"))
+                   & (F.col("s.top") != F.col("l.top")))
+            .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame, threshold: float = 0.8, broadcast_keys: int = 2_000_000) -> DataFrame:
     """(node, top) for each text with a different text of at least ``threshold``
     shingle similarity: its key and the smallest key of its group.
@@ -127,8 +162,8 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, broadcast_keys: int
     In each round one text of every band is compared with those of other groups
     in the band and then leaves it. First comes the text that shares most with
     others, which joins most of a group at once; later one of the smallest group.
-    Bands within one group are done. The search ends when no band is left or a
-    round joins nothing.
+    Bands within one group are done. When a round joins nothing, the texts of all
+    bands that are left are compared where :func:`rare_shingle_pairs` allows it.
 
     Only texts that share a band are compared. Up to ``broadcast_keys`` of their
     keys, eight bytes each, are sent to every executor to pick these texts where
@@ -154,10 +189,17 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, broadcast_keys: int
         pairs = rest.where("top <> first.top").select(
             F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
         found = _similar(pairs, texts, threshold)
-        if groups is not None and found.isEmpty():
-            return groups
+        done = groups is not None and found.isEmpty()
+        if done:
+            several = rest.groupBy("band").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
+            left = saved(rest.join(several.select("band"), "band", "left_semi").select("node", "top").distinct(), "open-keys")
+            if left.isEmpty():
+                return groups
+            found = _similar(rare_shingle_pairs(texts.join(left, "node"), threshold), texts, threshold)
         links = found if groups is None else found.union(groups.select("top", "node"))
         groups = components(links)
+        if done:
+            return groups
         sizes = groups.groupBy("top").agg(F.count("*").alias("order"))
         members = (rest.select("band", "node").join(groups.join(sizes, "top"), "node", "left")
                    .select("band", "node", F.coalesce("order", F.lit(0)).alias("order"), F.coalesce("top", "node").alias("top")))

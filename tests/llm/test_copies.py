@@ -1,9 +1,11 @@
 """Repeated lines and strings, near copies and benchmark leaks against plain Python."""
 
+import os
 import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orbitflow.llm import contamination, near_copies, repeated_lines, substrings
 from orbitflow.llm.suffixes import suffix_array
@@ -94,6 +96,58 @@ def test_near_copies(spark):
     assert near_copies.drop_near_copies(docs.where("false")).count() == 0
 
 
+def plain_similar(texts, threshold=0.8):
+    """Pairs of texts with at least ``threshold`` weighted shingle similarity, by counting all they share."""
+    bags, holders, shared = [], {}, Counter()
+    for i, text in enumerate(texts):
+        words = text.lower().encode().split()
+        bags.append(Counter(tuple(words[k:k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))))
+        for shingle, n in bags[i].items():
+            for j, m in holders.setdefault(shingle, []):
+                shared[j, i] += min(n, m)
+            holders[shingle].append((i, n))
+    return {(i, j) for (i, j), n in shared.items() if n >= threshold * (bags[i].total() + bags[j].total() - n)}
+
+
+def plain_groups(texts):
+    top = list(range(len(texts)))
+    for i, j in sorted(plain_similar(texts)):
+        top = [min(top[i], top[j]) if t in (top[i], top[j]) else t for t in top]
+    return top
+
+
+def family_of_texts(rng, n):
+    """Made-up texts that share most of a page, and of which only some are near copies."""
+    page = [f"w{rng.randint(0, 10**6)}" for _ in range(150)]
+    texts = []
+    for k in range(n):
+        own = list(rng.choice(texts).split()) if k % 3 == 2 else page[:]
+        for _ in range(rng.randint(1, 4)):
+            own[rng.randrange(len(own))] = f"v{rng.randint(0, 10**6)}"
+        texts.append(" ".join(own + own[:7] * rng.choice([0, 0, 1, 6])))
+    return texts
+
+
+def test_rare_shingles_leave_out_no_similar_pair(spark):
+    texts = family_of_texts(random.Random(8), 60) + ["", "one two", "one two three"]
+    rows = spark.createDataFrame([(k, k, t) for k, t in enumerate(texts)], "node long, top long, text string")
+    pairs = {tuple(r) for r in near_copies.rare_shingle_pairs(rows, 0.8).collect()}
+    similar = plain_similar(texts)
+    assert similar and similar <= pairs and len(pairs) < 60 * 59 / 2
+    together = rows.withColumn("top", F.lit(1))
+    assert near_copies.rare_shingle_pairs(together, 0.8).isEmpty()
+
+
+def test_near_copy_groups_match_comparing_all_pairs(spark, odd):
+    rng = random.Random(9)
+    texts = [t for _ in range(6) for t in family_of_texts(rng, 25)]
+    given = [r.text for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).select("text").distinct().collect() if r.text]
+    for texts in (texts, given):
+        docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+        found = dict(map(tuple, near_copies.group_near_copies(docs).collect()))
+        assert [found[k] for k in range(len(texts))] == plain_groups(texts)
+
+
 def test_near_copies_with_repeated_ids(spark):
     # Made-up texts.
     base, other = (" ".join(f"{c}{k}" for k in range(50)) for c in "ab")
