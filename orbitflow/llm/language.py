@@ -204,4 +204,4 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with columns lang_pred and score, replacing any of these names."""
     ship_package(docs.sparkSession)
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*rest, language_of(F.col("text"), model).alias("found")).select(*rest, "found.*")
+    return docs.select(F.struct(*rest).alias("row"), language_of(F.col("text"), model).alias("found")).select("row.*", "found.*")

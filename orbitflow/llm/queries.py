@@ -55,8 +55,9 @@ def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose language can be told: they have a letter, and one
     language is likelier than all others together."""
     ship_package(documents.sparkSession)
-    judged = documents.withColumn("found_language", language.language_of(F.col("text"), language_model(documents)))
-    return judged.where("found_language.score >= 0.5").drop("found_language")
+    judged = documents.select(F.struct("*").alias("row"),
+                              language.language_of(F.col("text"), language_model(documents)).alias("found"))
+    return judged.where("found.score >= 0.5").select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` without later copies of repeated runs of lines.
 
     Adds n_lines_removed, replacing any column of that name. A null text stays
-    null; a text that is a copy throughout becomes empty.
+    null; a text that is a copy throughout becomes empty. Rows with equal doc_id
+    and text are one document, so they are no copies of each other.
     """
     spans = repeated_lines(docs, min_words)
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))

@@ -128,4 +128,4 @@ def with_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ship_package(docs.sparkSession)
     new = [c.split()[0] for c in RESULT.split(", ")]
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in new]
-    return docs.select(*rest, repetition_of(F.col("text"), limits).alias("found")).select(*rest, "found.*")
+    return docs.select(F.struct(*rest).alias("row"), repetition_of(F.col("text"), limits).alias("found")).select("row.*", "found.*")

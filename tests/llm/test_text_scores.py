@@ -38,8 +38,9 @@ def test_language_of_odd_rows(spark):
     model = language.fit(spark.createDataFrame(rows + [(None, "en"), ("x", None)], "text string, lang string"),
                          language.public_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     asked = spark.createDataFrame([(1, "the hat", 9), (2, "der hut", 9), (3, None, 9), (4, "", 9), (5, "12 !?", 9),
-                                   (6, "hat " * 20000, 9)], "doc_id long, text string, score int")
+                                   (6, "hat " * 20000, 9)], "doc_id long, text string, score int").withColumn("found", F.lit(7))
     found = {r.doc_id: r for r in language.with_language(asked, model).collect()}
+    assert {r.found for r in found.values()} == {7}
     assert [found[k].lang_pred for k in range(1, 7)] == ["en", "de", "und", "und", "und", "en"]
     assert found[3].score == 0 and 0.5 < found[1].score <= 1
     nothing = language.fit(asked.where("false").withColumn("lang", F.lit("en")), PIECES)
@@ -115,7 +116,8 @@ def test_repetition_rules(spark):
     passage = " ".join(f"p{k}" for k in range(60))
     texts = [None, "", varied, "a b " * 40, f"{varied}\n{passage}\n{passage}\n{passage}\n{passage}", "x\n\nx\n#* y", "a b c"]
     rows = spark.createDataFrame(list(enumerate(texts)), "kept int, text string")
-    found = repetition.with_repetition(rows.withColumnRenamed("kept", "id")).orderBy("id").collect()
+    found = repetition.with_repetition(rows.withColumnRenamed("kept", "id").withColumn("found", F.lit(7))).orderBy("id").collect()
+    assert {r.found for r in found} == {7}
     assert [r.kept for r in found] == [False, False, True, False, False, False, False]
     assert [r.base_failed for r in found] == [True, True, False, True, False, True, True]
     assert (found[4].n_words, found[4].n_repeat_words, found[4].longest_repeat, found[4].n_dup_lines) == (540, 240, 180, 3)
