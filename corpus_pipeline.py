@@ -40,9 +40,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their targets. A
-    document taken twice is two rows, numbered by ``copy``."""
+    document taken twice is two rows, numbered by ``copy``, which replaces a column of that name."""
     copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return mixture.mix_sources(docs).where("copies > 0").select("row.*", copies)
+    return mixture.mix_sources(docs.drop("copy")).where("copies > 0").select("row.*", copies)
 
 
 STAGES = [
