@@ -150,7 +150,9 @@ def rare_shingle_pairs(texts: DataFrame, threshold: float) -> DataFrame:
                  .select("shingle", "node", "top", "size", "part"), "rare-shingles")
     short = rare.where(F.col("part") >= 2 * threshold / (1 + threshold)).alias("s")
     return (short.join(rare.alias("l"), "shingle")
-            .where((F.col("s.size") <= F.col("l.size")) & (F.col("s.size") >= threshold * F.col("l.size"))
+            .where((F.col("s.size") <= F.col("l.size"))
+                   & (F.least(F.col("s.part") * F.col("s.size"), F.col("l.part") * F.col("l.size"))
+                      >= threshold / (1 + threshold) * (F.col("s.size") + F.col("l.size")))
                    & (F.col("s.top") != F.col("l.top")))
             .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct())
 
