@@ -3,8 +3,8 @@
 Each language has one probability per piece of a fixed public vocabulary. The
 probability of a word is the sum, over every way to cut it into pieces, of the
 product of the pieces' probabilities; a forward pass over the word's characters
-computes that sum without listing the cuts. Piece probabilities are learned by
-expectation maximisation over the same lattice.
+computes that sum without listing the cuts, however long the word is. Piece
+probabilities are learned by expectation maximisation over the same lattice.
 
 Words are scored once per worker and remembered, so a text costs little more
 than splitting it.
@@ -23,19 +23,19 @@ from orbitflow.session import ship_package
 
 UNDETERMINED = "und"
 WORD_START = "▁"
-#: Longer words are scored in parts of this many characters.
+#: Longer words are read in parts of this many characters.
 PART = 24
 _BASE = np.uint64(0x9FB21C651E98DF25)
 _FILTER_BITS = 22
 
 
-def public_pieces(model_file: str, longest: int = 10) -> list[str]:
-    """The lower-case pieces, up to ``longest`` characters, of a sentencepiece vocabulary."""
+def public_pieces(model_file: str) -> list[str]:
+    """The pieces of a sentencepiece vocabulary that a lower-case word can hold."""
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     known = {model.id_to_piece(i) for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-    return sorted(p for p in known if p == p.lower() and len(p) <= longest)
+    return sorted(p for p in known if p == p.lower() and WORD_START not in p[1:])
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,15 +112,49 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        parts = [_parts(w) for w in words]
-        flat = [p for ps in parts for p in ps]
-        out = np.empty((len(flat), len(self.languages)))
-        order = np.argsort([len(p) for p in flat], kind="stable")
-        for at in np.array_split(order, max(1, len(order) // 4_000)):
-            codes, lengths = _codes([flat[i] for i in at])
-            alpha = _forward(self.pieces.edges(codes, lengths), len(at), self.probs)
-            out[at] = np.log(alpha[lengths, np.arange(len(at))])
-        return np.add.reduceat(out, np.cumsum([0] + [len(p) for p in parts[:-1]]))
+        marked = [WORD_START + w for w in words]
+        sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+        out = np.empty((len(words), len(self.languages)))
+        order = np.argsort(sizes, kind="stable")
+        short, long = np.split(order, [np.searchsorted(sizes[order], PART, side="right")])
+        for at in np.array_split(short, max(1, len(short) // 4_000)):
+            if len(at):
+                codes, lengths = _codes([marked[i] for i in at])
+                alpha = _forward(self.pieces.edges(codes, lengths), len(at), self.probs)
+                out[at] = np.log(alpha[lengths, np.arange(len(at))])
+        if len(long):
+            out[long] = self._long_word_scores([marked[i] for i in long])
+        return out
+
+    def _long_word_scores(self, words: list[str]) -> np.ndarray:
+        """The same for words of any length.
+
+        The cuts of a part depend on what came before only through the forward
+        values of the last few characters, as many as the longest piece has. A part
+        turns these into the next ones by a small matrix, so the matrices of many
+        parts are computed side by side and then applied in order.
+        """
+        back = self.pieces.longest
+        values = np.zeros((len(words), len(self.languages), back))
+        values[:, :, -1] = 1  # nothing has been read: one way to cut it, and none to start earlier
+        out = np.zeros(values.shape[:2])
+        parts = [(k, i) for k, w in enumerate(words) for i in range(0, len(w), PART)]
+        for first in range(0, len(parts), 500):
+            some = parts[first:first + 500]
+            codes, lengths = _codes([words[k][max(0, i - back + 1):i + PART].rjust(
+                back - 1 + min(PART, len(words[k]) - i), "\0") for k, i in some])
+            steps = np.zeros((codes.shape[1] + 1, len(some), len(self.languages), back))
+            steps[np.arange(back), :, :, np.arange(back)] = 1
+            for end, here in enumerate(self.pieces.edges(codes, lengths), 1):
+                for size, rows, ids in here if end >= back else ():
+                    steps[end, rows] += steps[end - size, rows] * self.probs[ids][:, :, None]
+            for row, (k, _) in enumerate(some):
+                last = steps[lengths[row] - back + 1:lengths[row] + 1, row]
+                now = np.einsum("elj,lj->le", last, values[k])
+                scale = now.max(axis=1, keepdims=True)
+                values[k] = now / scale
+                out[k] += np.log(scale[:, 0])
+        return out + np.log(values[:, :, -1])
 
 
 def fit(labelled: DataFrame, pieces: list[str], documents_per_language: int = 600,
@@ -129,8 +163,9 @@ def fit(labelled: DataFrame, pieces: list[str], documents_per_language: int = 60
 
     About ``documents_per_language`` whole texts of each language are used,
     picked by a hash of the text; rows without text or lang are left out. Spark
-    counts their words and the driver fits on those counts. Without any such row
-    the model knows no language, and every text is undetermined.
+    counts their words and the driver fits on those counts; of longer words it
+    learns from parts of PART characters. Without any such row the model knows no
+    language, and every text is undetermined.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -194,8 +229,9 @@ def language_of(text: Column, model: LanguageModel, remember: int = 200_000) ->
     """A struct (lang_pred, score): the likeliest language and its share of the
     likelihood over all languages, equal priors assumed.
 
-    A null text, or one without a letter, gives ``und`` and 0. A worker
-    remembers the scores of up to ``remember`` words.
+    A null text, or one without a letter, gives ``und`` and 0. Of equally likely
+    languages the first by name is taken. A worker remembers the scores of up to
+    ``remember`` words.
     """
     return F.pandas_udf(_predict(model, remember), "lang_pred string, score double")(text)
 

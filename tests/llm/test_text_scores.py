@@ -1,5 +1,6 @@
 """Language, toxicity and repetition rules on small made-up texts."""
 
+import functools
 import os
 
 import numpy as np
@@ -17,6 +18,7 @@ def test_word_probability_sums_all_cuts():
     probs = rng.random((len(PIECES) + 1, 2))
     model = language.LanguageModel(language.Pieces(PIECES), ["x", "y"], probs)
 
+    @functools.cache
     def by_hand(text, k):
         if not text:
             return 1.0
@@ -28,9 +30,12 @@ def test_word_probability_sums_all_cuts():
                 total += probs[-1, k] * by_hand(text[1:], k)
         return total
 
-    words = ["the", "thander", "zab", "a", "ß"]
+    words = ["the", "thander", "zab", "a", "ß", "thander" * 3 + "ab", "thander" * 3 + "abc", "derthean" * 13]
     expected = [[np.log(by_hand("▁" + w, k)) for k in (0, 1)] for w in words]
     np.testing.assert_allclose(model.word_scores(words), expected)
+    # Far below the smallest float, a word twice as long is still about twice as unlikely.
+    once, twice = model.word_scores(["derthean" * 5_000, "derthean" * 10_000])
+    np.testing.assert_allclose(twice, 2 * once, rtol=1e-3)
 
 
 def test_language_of_odd_rows(spark):
