@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitflow.operators import references
 from orbitflow.operators.references import fill_in_payloads
 from orbitflow.plans import landed_reports as LR
 from orbitflow.plans import reports as R
@@ -19,6 +20,7 @@ from orbitflow.plans import summary as S
 from orbitflow.plans.ingest import LaunchWarehouse, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
 from orbitflow.session import landing, prepare, read_table, saved, table_path, work_dir
+from orbitflow.sources.stored import nested
 from orbitflow.streaming.ingest import IngestStream
 from orbitflow.streaming.runs import run_states, watch_runs
 
@@ -309,6 +311,27 @@ def load_then_report(spark, folder):
     return R.report_measures(spark, "raw_launches")
 
 
+def stored_launches_typed(spark, folder):
+    """Store every launch as a nested record and read the new table. Free-form failures
+    and crew entries are shown as JSON text."""
+    launches = saved(nested(_records(spark, folder)), "nested-launches")
+    doc = F.col("doc")
+    for name in ("failures", "crew"):
+        doc = doc.withField(name, F.transform(F.col("doc")[name], lambda x: F.to_json(x)))
+    return launches.select("id", doc.alias("doc"), "ingested_at")
+
+
+def refresh_payloads(spark, folder):
+    """Load every landed run, then write all stored launches anew with payloads brought up
+    to date with the catalog; returns the launches in which a payload changed."""
+    wh = new_warehouse(spark, folder)
+    load_runs(spark, _landed(spark, folder), wh)
+    launches = saved(nested(wh.stored(spark)), "nested-launches")
+    catalog = read_table(spark, folder, "payload_catalog")
+    renewed = saved(references.refresh_payloads(launches, catalog), "refreshed-launches")
+    return renewed.where("refresh.changed > 0").select("id", "refresh.*")
+
+
 def merge_latest_versions(spark, folder):
     """The stored launches brought up to date, written as a new table and read back."""
     merged = LR.merge_latest_versions(_landed(spark, folder), _records(spark, folder))

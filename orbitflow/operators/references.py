@@ -1,11 +1,12 @@
-"""Fills in payload records where documents carry payload ids."""
+"""Payload records from the payload catalog, in documents that refer to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitflow.functions.coerce import json_string
+from orbitflow.operators.nested import known_mass_sum
 from orbitflow.sources.landed import ENTRY_KEY
 
 RECORD = ("name", "type", "mass_kg", "mass_lbs", "orbit", "customers", "nationalities", "manufacturers")
@@ -41,3 +42,36 @@ def fill_in_payloads(entries: DataFrame, catalog: DataFrame) -> DataFrame:
             .withColumn("unresolved", missing)
             .withColumn("resolved", F.when(F.col("_ids").isNotNull(), F.size("_ids") - F.size("unresolved")))
             .drop("_ids", "_records"))
+
+
+def refresh_payloads(launches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Nested ``launches`` (id, doc, ingested_at) with the payloads inside brought up
+    to date with the catalog.
+
+    A payload whose id has a record, compared exactly, takes all fields of the record,
+    nulls included; others stay, and order is kept. Should an id have several records,
+    the one updated last counts. Adds ``refresh``: the number of payloads, of those
+    found in the catalog and of those changed, and the known mass before and after.
+
+    Only ids of launches and payloads meet the catalog. A launch then takes part in one
+    join, with its own records.
+    """
+    record = F.struct(*RECORD)
+    current = catalog.groupBy("payload_id").agg(F.max_by(record, F.struct("updated_at", record)).alias("record"))
+    wanted = launches.select("id", F.explode("doc.payloads.id").alias("payload_id")).distinct()
+    records = (wanted.join(current, "payload_id").groupBy(F.col("id").alias("_launch"))
+               .agg(F.map_from_entries(F.collect_list(F.struct("payload_id", "record"))).alias("_records")))
+    met = launches.join(records, F.col("id").eqNullSafe(F.col("_launch")), "left")
+
+    def renewed(payload: Column) -> Column:
+        found = F.try_element_at("_records", payload["id"])
+        return F.when(found.isNull(), payload).otherwise(
+            F.struct(*[found[c].alias(c) for c in RECORD], payload["id"].alias("id")))
+
+    before, after = F.col("doc.payloads"), F.col("_payloads")
+    changed = F.filter(F.zip_with(before, after, lambda old, new: ~old.eqNullSafe(new)), lambda differs: differs)
+    found = F.filter(before, lambda x: F.try_element_at("_records", x["id"]).isNotNull())
+    return met.withColumn("_payloads", F.transform(before, renewed)).select(
+        "id", F.col("doc").withField("payloads", after).alias("doc"), "ingested_at",
+        F.struct(F.size(before).alias("payload_count"), F.size(found).alias("found"), F.size(changed).alias("changed"),
+                 known_mass_sum(before).alias("old_mass_kg"), known_mass_sum(after).alias("new_mass_kg")).alias("refresh"))

@@ -1,7 +1,7 @@
 """Reports over the stored launch table.
 
-Every report takes the stored table ``(id, launch_data, ingested_at)`` and
-returns a DataFrame. Documents are parsed with the launch schema through
+Every report takes the stored table, as text or nested (see
+:mod:`orbitflow.sources.stored`), and returns a DataFrame. Documents are parsed with the launch schema through
 :func:`orbitflow.sources.stored.typed`; Catalyst prunes that parse to the
 fields each report uses. Sums over a launch's payloads are computed on its
 own array (no unnest-and-regroup shuffle); per-payload and per-core reports
