@@ -99,3 +99,18 @@ def json_string(v: Column) -> Column:
 def json_integer(v: Column) -> Column:
     """The value of a variant when it is a JSON integer, else NULL."""
     return F.when(type_of(v).isin(*INTEGER_TYPES), get(v, "bigint"))
+
+
+#: A string, a number, or what stands between them, in JSON text.
+JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+
+
+def numbers_by_value(json_text: Column) -> Column:
+    """JSON text for comparisons: numbers of equal value, as ``100`` and ``1e2``, become
+    the same text; all else stays. Both the double and the first digits around the point
+    count, so that long integers are told apart too."""
+    def plain(token: Column) -> Column:
+        double = (token.try_cast("double") + F.lit(0.0)).cast("string")
+        exact = F.coalesce(token.try_cast("decimal(38,9)").cast("string"), F.lit(""))
+        return F.when(token.rlike("^-?[0-9]"), F.concat(double, F.lit("="), exact)).otherwise(token)
+    return F.array_join(F.transform(F.regexp_extract_all(json_text, F.lit(JSON_TOKEN), F.lit(0)), plain), "")

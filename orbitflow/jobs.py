@@ -20,7 +20,7 @@ from orbitflow.plans import summary as S
 from orbitflow.plans.ingest import LaunchWarehouse, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
 from orbitflow.session import landing, prepare, read_table, saved, table_path, work_dir
-from orbitflow.sources.stored import nested
+from orbitflow.sources.stored import nested, typed
 from orbitflow.streaming.ingest import IngestStream
 from orbitflow.streaming.runs import run_states, watch_runs
 
@@ -311,6 +311,14 @@ def load_then_report(spark, folder):
     return R.report_measures(spark, "raw_launches")
 
 
+def launch_history(spark, folder):
+    """Write every version of each launch with its whole document; returns them in flat columns."""
+    history = saved(LR.launch_history(_landed(spark, folder), _records(spark, folder)), "launch-history")
+    return typed(history, "name", "date_utc", "upcoming", "success").select(
+        "id", "version", "from_run", "valid_from", "valid_to", "deliveries",
+        "doc.name", "doc.date_utc", "doc.upcoming", "doc.success")
+
+
 def stored_launches_typed(spark, folder):
     """Store every launch as a nested record and read the new table. Free-form failures
     and crew entries are shown as JSON text."""

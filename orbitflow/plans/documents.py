@@ -8,6 +8,7 @@ from typing import Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitflow.functions.coerce import numbers_by_value
 from orbitflow.functions.instants import launch_delay_seconds, parse_instant
 from orbitflow.operators.nested import known_mass_sum
 from orbitflow.operators.validate import validate
@@ -29,6 +30,14 @@ def doc_json(doc: Column) -> Column:
     return F.to_json(doc, JSON_WITH_NULLS)
 
 
+def content(doc: Column) -> Column:
+    """A digest of a typed document that is equal for equal JSON values, the computed
+    delay aside. Only free-form parts can write one number in several ways."""
+    free = F.to_json(F.struct(doc["failures"].alias("failures"), doc["crew"].alias("crew")), JSON_WITH_NULLS)
+    rest = F.to_json(doc.dropFields("launch_delay_seconds", "failures", "crew"), JSON_WITH_NULLS)
+    return F.sha2(F.concat(rest, numbers_by_value(free)), 256)
+
+
 def typed(entries: DataFrame) -> DataFrame:
     """Unpacked entries, validated and typed.
 

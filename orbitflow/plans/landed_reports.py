@@ -7,7 +7,7 @@ table or the payload catalog) and returns a DataFrame keyed by entry
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitflow.functions.coerce import json_string
@@ -15,9 +15,10 @@ from orbitflow.functions.instants import parse_instant
 from orbitflow.operators.nested import known_mass_sum
 from orbitflow.operators.references import fill_in_payloads
 from orbitflow.operators.validate import fault_messages, is_required_field_fault
-from orbitflow.plans.documents import doc_json, typed_entries, unpacked_pages
+from orbitflow.plans.documents import content, doc_json, typed_entries, typed_runs, unpacked_pages
 from orbitflow.plans.documents import typed as typed_documents
 from orbitflow.plans.replay import OUTCOMES, Replay
+from orbitflow.session import saved
 from orbitflow.sources.landed import (
     ENTRY_KEY, chosen_pages, landed_entries, mark_chosen, parse_envelope, run_order,
 )
@@ -213,6 +214,38 @@ def merged_launches(merged: DataFrame) -> DataFrame:
         F.size(payloads).alias("payload_count"), known_mass_sum(payloads).alias("known_mass_kg"))
 
 
+def launch_history(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every version of each launch, with the time it held and its document in stored form.
+
+    A launch's documents are the stored one, if any, then its valid deliveries in order,
+    those of refused runs and of upcoming launches too. One that equals the document just
+    before it continues that version; a return to earlier content is a new one. A version
+    holds from the first fetch of its run; that of a stored launch has no known start.
+
+    Documents are ordered and compared by their digests. Whole ones are joined only for
+    the first document of each version.
+    """
+    place = ["run_seq", "page_no", "pos"]
+    entries, runs = typed_runs(landed)
+    sent = entries.where("valid")
+    held = typed(stored).select("id", *[F.lit(0).alias(c) for c in place], F.lit(None).cast("bigint").alias("fetch_run"),
+                                content(F.col("doc")).alias("content"))
+    order = Window.partitionBy("id").orderBy(*place)
+    known = sent.select("id", *place, "fetch_run", content(F.col("doc")).alias("content")).unionByName(held)
+    starts = known.withColumn("starts", (~F.lag("content").over(order).eqNullSafe(F.col("content"))).cast("int"))
+    versions = (starts.withColumn("version", F.sum("starts").over(order).cast("int"))
+                .groupBy("id", "version").agg(F.min(F.struct(*place, "fetch_run")).alias("first"),
+                                              F.count("fetch_run").alias("deliveries"))
+                .select("id", "version", "first.*", "deliveries")
+                .join(runs.select("fetch_run", F.col("first_fetched_at").alias("valid_from")), "fetch_run", "left")
+                .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))))
+    versions = saved(versions, "launch-versions")
+    columns = ["id", "version", F.col("fetch_run").alias("from_run"), "valid_from", "valid_to", "deliveries", "launch_data"]
+    delivered = versions.where("fetch_run is not null").join(sent.select(*place, doc_json(F.col("doc")).alias("launch_data")), place)
+    first = versions.where("fetch_run is null").join(stored.select("id", "launch_data"), "id")
+    return delivered.select(*columns).unionByName(first.select(*columns))
+
+
 # --- load accounting (replay) -----------------------------------------------------------
 
 def run_ingestion_rows(r: Replay) -> DataFrame:
@@ -269,17 +302,14 @@ def revision_conflicts(r: Replay, stored: DataFrame) -> DataFrame:
     Only stored documents whose id was delivered again are parsed: the
     stored table is first cut to those ids with a semi-join on its id column.
     """
-    def comparable(doc):
-        return F.to_json(doc.dropFields("launch_delay_seconds"), {"ignoreNullFields": "false"})
-
     deliveries = (r.entries.where(~F.col("refused") & F.col("valid"))
                   .join(r.inserted.select("fetch_run", "page_no", "pos", F.lit(True).alias("won")),
                         KEY, "left")
                   .where(F.col("won").isNull())
-                  .select("id", "fetch_run", comparable(F.col("doc")).alias("delivered_doc")))
+                  .select("id", "fetch_run", content(F.col("doc")).alias("delivered_doc")))
     redelivered = stored.join(deliveries.select("id").distinct(), "id", "left_semi")
-    base = typed(redelivered).select("id", comparable(F.col("doc")).alias("stored_doc"))
-    new = r.inserted.select("id", comparable(F.col("doc")).alias("stored_doc"))
+    base = typed(redelivered).select("id", content(F.col("doc")).alias("stored_doc"))
+    new = r.inserted.select("id", content(F.col("doc")).alias("stored_doc"))
     versions = base.unionByName(new)
     conflicts = deliveries.join(versions, "id").where(F.col("delivered_doc") != F.col("stored_doc"))
     return conflicts.groupBy("id").agg(F.count("*").alias("conflicts"),
