@@ -176,7 +176,7 @@ def page_health(spark, folder):
 
 
 def late_landed_pages(spark, folder):
-    return LR.late_landed_pages(spark, _landed(spark, folder))
+    return LR.late_landed_pages(_landed(spark, folder))
 
 
 def typed_parse(spark, folder):

@@ -7,7 +7,7 @@ table or the payload catalog) and returns a DataFrame keyed by entry
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitflow.functions.coerce import json_string
@@ -53,25 +53,34 @@ def page_health(landed: DataFrame) -> DataFrame:
     )
 
 
-def late_landed_pages(spark: SparkSession, landed: DataFrame) -> DataFrame:
-    """Chosen pages that landed after the first chosen page of a later run.
+def late_landed_pages(landed: DataFrame) -> DataFrame:
+    """Chosen pages that landed after the first chosen page of a later run, with the
+    number of such runs.
 
-    The run table (one row per fetch run) is small; its earliest landing
-    times travel to the tasks as one literal array, so no page is paired
-    with runs by a join.
+    Runs are put into blocks by their number in run order: single ones, pairs, fours and
+    so on. All runs after a given one are a few whole blocks, at most one of each size, so
+    a late page is only counted against those, by its place in time within each.
     """
-    pages = parse_envelope(chosen_pages(landed))
-    runs = run_order(pages.select("fetch_run", "page_no", "fetched_at", "readable"))
-    first_landed = pages.groupBy("fetch_run").agg(F.min("landed_at").alias("first_landed"))
-    rows = (runs.join(first_landed, "fetch_run")
-            .select("run_seq", F.unix_micros("first_landed").alias("m")).collect())
-    table = F.array(*[F.struct(F.lit(int(r["run_seq"])).alias("s"), F.lit(int(r["m"])).alias("m"))
-                      for r in rows]) if rows else F.array()
-    p = pages.join(F.broadcast(runs.select("fetch_run", "run_seq")), "fetch_run")
-    landed_micros = F.unix_micros("landed_at")
-    overtaken = F.size(F.filter(table, lambda r: (r["s"] > F.col("run_seq")) & (r["m"] < landed_micros)))
-    return (p.select("fetch_run", "page_no", "landed_at", overtaken.cast("long").alias("overtaken_by"))
-            .where(F.col("overtaken_by") > 0))
+    pages = saved(parse_envelope(chosen_pages(landed)).select(
+        "fetch_run", "page_no", "fetched_at", "landed_at", "readable"), "landing-times")
+    everything = Window.partitionBy()
+    later = Window.orderBy(F.desc("run_seq")).rowsBetween(Window.unboundedPreceding, -1)
+    runs = (run_order(pages).select("fetch_run", "run_seq")
+            .join(pages.groupBy("fetch_run").agg(F.min("landed_at").alias("first_landed")), "fetch_run")
+            .withColumn("last_seq", F.max("run_seq").over(everything))
+            .withColumn("next_landed", F.min("first_landed").over(later)))
+    sizes = F.explode(F.sequence(F.lit(0), F.lit(30)))
+    block, last = F.expr("shiftright(run_seq, size)"), F.expr("shiftright(last_seq, size)")
+    members = runs.withColumn("size", sizes).where(block % 2 == 1).select(
+        "size", block.alias("block"), F.col("first_landed").alias("at"), F.lit(1).alias("run"),
+        F.lit(None).cast("bigint").alias("fetch_run"), F.lit(None).cast("int").alias("page_no"))
+    late = pages.join(runs, "fetch_run").where(F.col("landed_at") > F.col("next_landed"))
+    asked = late.withColumn("size", sizes).where((block % 2 == 0) & (block < last)).select(
+        "size", (block + 1).alias("block"), F.col("landed_at").alias("at"), F.lit(0).alias("run"), "fetch_run", "page_no")
+    # Of equal times the page comes first: a run that began at that moment doesn't count.
+    before = Window.partitionBy("size", "block").orderBy("at", "run").rowsBetween(Window.unboundedPreceding, 0)
+    return (members.unionByName(asked).withColumn("runs", F.sum("run").over(before)).where("run = 0")
+            .groupBy("fetch_run", "page_no", F.col("at").alias("landed_at")).agg(F.sum("runs").alias("overtaken_by")))
 
 
 # --- validation --------------------------------------------------------------------
