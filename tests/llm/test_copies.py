@@ -201,3 +201,11 @@ def test_benchmark_item_in_another_case_is_found(spark):
     items = spark.createDataFrame(list(enumerate(forms)), "item_id long, text string")
     found = contamination.find_contamination(docs, items).collect()
     assert {(r.document.id, r.item_id) for r in found if r.verbatim and r.share == 1.0} == {(d, i) for d in range(4) for i in range(4)}
+
+
+def test_benchmark_item_all_over_a_long_text(spark):
+    """Every window of the text meets the benchmark; none may carry the whole text along."""
+    item = "the train from Lyon to Paris leaves at 12 and carries 300 people over 400 km of track"
+    docs = spark.createDataFrame([(0, " ".join([item] * 1200))], DOCS)
+    found = contamination.find_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.document.id, r.item_id, r.share, r.verbatim) for r in found] == [(0, 7, 1.0, True)]
