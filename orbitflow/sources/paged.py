@@ -224,10 +224,11 @@ class PageRange(InputPartition):
     """Pages ``first`` to ``last`` of a request; without ``last``, on until no next
     page is reported."""
 
-    def __init__(self, request: int, fetcher: Pages, first: int, last: Optional[int]):
+    def __init__(self, request: int, fetcher: Pages, first: int, last: Optional[int], since: Optional[str] = None):
         super().__init__((request, first, last))
         self.request = request
         self.fetcher = fetcher
+        self.since = since
         self.first = first
         self.last = last
 
@@ -237,25 +238,32 @@ class LaunchPagesReader(DataSourceReader):
         self.options = options
         self.limit = int(options.get("limit", PAGE_LIMIT))
         self.since = options.get("since")
+        self.numbered = "roots" in options
         self.per_partition = int(options.get("pagesPerPartition", 4))
         self.whole = options.get("content", "documents") == "pages"
 
+    def __getstate__(self) -> dict:
+        # Each task gets its own request with its range, not the options of all.
+        return self.__dict__ | {"options": {}}
+
     def partitions(self):
         fetchers = fetchers_from_options(self.options)
-        if "roots" in self.options or self.whole:
-            return [PageRange(request, fetcher, 1, None) for request, fetcher in enumerate(fetchers)]
+        if self.numbered or self.whole:
+            sinces = json.loads(self.options["sinces"]) if "sinces" in self.options else [self.since] * len(fetchers)
+            return [PageRange(request, fetcher, 1, None, since)
+                    for request, (fetcher, since) in enumerate(zip(fetchers, sinces, strict=True))]
         pages = int(self.options["pages"]) if "pages" in self.options else last_page(fetchers[0], self.limit, self.since)[0]
         step = max(1, self.per_partition)
-        return [PageRange(0, fetchers[0], p, p + step - 1 if p + step <= pages else None) for p in range(1, pages + 1, step)]
+        return [PageRange(0, fetchers[0], p, p + step - 1 if p + step <= pages else None, self.since) for p in range(1, pages + 1, step)]
 
     def read(self, partition: Optional[PageRange]) -> Iterator[tuple]:
         if partition is None:  # there are no requests
             return
-        numbered = (partition.request,) if "roots" in self.options else ()
+        numbered = (partition.request,) if self.numbered else ()
         page, more = partition.first, True
         while more:
             try:
-                body = partition.fetcher.text(page, self.limit, self.since)
+                body = partition.fetcher.text(page, self.limit, partition.since)
                 envelope = _envelope(body, page)
             except (OSError, UnreadablePage) as exc:
                 if not self.whole:
@@ -280,7 +288,7 @@ class LaunchPagesSource(DataSource):
     ``fetcher`` (``module:Class``); ``roots``, a JSON list, instead of ``root``
     reads several requests, and rows start with ``request``, the place in that
     list from 0; ``limit`` (50); ``since`` (ISO instant);
-    ``pages`` (about how many there are, which skips the search for the last);
+    ``sinces``, a JSON list of one instant or null for each of ``roots``; ``pages`` (about how many there are, which skips the search for the last);
     ``pagesPerPartition`` (4); ``content=pages`` for one row per page instead,
     ``(page, body, error)``, of which the last of a failed request has an error.
     """

@@ -4,10 +4,13 @@ import json
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 
 from orbitflow.plans import landed_reports as LR
+from orbitflow.plans.fetch import fetch_and_load
+from orbitflow.plans.ingest import LaunchWarehouse
 from orbitflow.sources.jdbc import jdbc_launch_scan, key_range_predicates, write_launch_table
 from orbitflow.sources.paged import FolderPages, last_page, register
 
@@ -105,3 +108,26 @@ def test_bare_payload_ids_are_populated_from_the_catalog(spark):
     assert populated["payloads"][0]["mass_kg"] == 10.0 and populated["id"] == "x"
     refs = LR.unresolved_payload_refs(pages, catalog).collect()
     assert [(r.pos, r.ref_pos, r.payload_id) for r in refs] == [(0, 2, "missing")]
+
+
+def test_requests_sent_at_once_load_as_one_after_the_other(spark):
+    """What the source holds is made up: launches by day, one more of them at each load."""
+    def held(days):
+        root = tempfile.mkdtemp(prefix="held-")
+        with open(os.path.join(root, "part-0.txt"), "w") as fh:
+            for day in days:
+                at = datetime(2020, 1, day, tzinfo=timezone.utc)
+                fh.write(f"{round(at.timestamp() * 1_000_000)}\t{json.dumps(doc(id=f'd{day}', date_utc=at.isoformat()))}\n")
+            if not days:
+                fh.write("unreadable\n")
+        return root
+
+    requests = {7: held([1, 3]), 5: held([]), 6: held([1, 2, 3, 4])}
+    results = []
+    for calls in ([requests], [{run: root} for run, root in requests.items()]):
+        wh = LaunchWarehouse(tempfile.mkdtemp(prefix="warehouse-"))
+        done = [r for call in calls for r in fetch_and_load(spark, wh, call, tempfile.mkdtemp(prefix="landing-"), "orbitflow.sources.paged:FolderDocuments")]
+        results.append((done, sorted(r.id for r in wh.stored(spark).collect())))
+    assert results[0] == results[1]
+    third = datetime(2020, 1, 3, tzinfo=timezone.utc)
+    assert results[0] == ([(7, None, False, 1, 2, 2), (5, third, True, None, None, 0), (6, third, False, 1, 1, 1)], ["d1", "d3", "d4"])
