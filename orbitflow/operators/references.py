@@ -22,13 +22,15 @@ def fill_in_payloads(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     text in ``entry`` stays as it was sent.
 
     Only ids meet the catalog; a document takes part in one join, with its own records.
+    The catalog is joined by a sort: its files are small for the records they hold, so
+    Spark would send a large one whole to the driver and to every executor.
     """
     payloads = F.try_variant_get("entry_v", "$.payloads", "array<variant>")
     ids = F.transform(F.filter(payloads, lambda x: F.schema_of_variant(x) == "STRING"), json_string)
     sent = entries.withColumn("_ids", F.when(F.size(ids) > 0, ids))
     wanted = sent.select(*ENTRY_KEY, F.explode("_ids").alias("payload_id")).distinct()
     record = F.to_json(F.struct(*RECORD, F.col("payload_id").alias("id")))
-    found = (wanted.join(catalog.select("payload_id", record.alias("record")), "payload_id")
+    found = (wanted.join(catalog.select("payload_id", record.alias("record")).hint("merge"), "payload_id")
              .groupBy(*ENTRY_KEY).agg(F.map_from_entries(F.collect_list(F.struct("payload_id", "record"))).alias("_records")))
     met = sent.join(found, list(ENTRY_KEY), "left").withColumn(
         "_records", F.coalesce("_records", F.create_map().cast("map<string,string>")))
@@ -59,7 +61,7 @@ def refresh_payloads(launches: DataFrame, catalog: DataFrame) -> DataFrame:
     record = F.struct(*RECORD)
     current = catalog.groupBy("payload_id").agg(F.max_by(record, F.struct("updated_at", record)).alias("record"))
     wanted = launches.select("id", F.explode("doc.payloads.id").alias("payload_id")).distinct()
-    records = (wanted.join(current, "payload_id").groupBy(F.col("id").alias("_launch"))
+    records = (wanted.join(current.hint("merge"), "payload_id").groupBy(F.col("id").alias("_launch"))
                .agg(F.map_from_entries(F.collect_list(F.struct("payload_id", "record"))).alias("_records")))
     met = launches.join(records, F.col("id").eqNullSafe(F.col("_launch")), "left")
 

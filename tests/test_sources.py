@@ -2,13 +2,16 @@
 
 import json
 import os
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
 
 import pytest
 
+from orbitflow.operators.references import fill_in_payloads
 from orbitflow.plans import landed_reports as LR
+from orbitflow.plans.documents import unpacked_pages
 from orbitflow.plans.fetch import fetch_and_load
 from orbitflow.plans.ingest import LaunchWarehouse
 from orbitflow.sources.jdbc import jdbc_launch_scan, key_range_predicates, write_launch_table
@@ -110,6 +113,16 @@ def test_bare_payload_ids_are_populated_from_the_catalog(spark):
     assert [(r.pos, r.ref_pos, r.payload_id) for r in refs] == [(0, 2, "missing")]
 
 
+def test_a_catalog_is_not_sent_whole_to_every_executor(spark):
+    # A made-up catalog in a file, whose size Spark knows.
+    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "catalog")
+    spark.sql("select 'p1' payload_id, 'One' name, 'Satellite' type, 10D mass_kg, 1D mass_lbs, 'LEO' orbit, array('C') customers, "
+              "array('N') nationalities, array('M') manufacturers").write.parquet(path)
+    filled = fill_in_payloads(unpacked_pages(landed(spark, [[[doc(payloads=["p1"])]]])), spark.read.parquet(path))
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[payload_id", plan) and not re.search(r"BroadcastHashJoin \[payload_id", plan)
+
+
 def test_requests_sent_at_once_load_as_one_after_the_other(spark):
     """What the source holds is made up: launches by day, one more of them at each load."""
     def held(days):
