@@ -1,16 +1,18 @@
 """The streamed load equals the batch replay, also across a stop and restart."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from orbitflow.plans import landed_reports as LR
 from orbitflow.plans.ingest import LaunchWarehouse, load_log, load_runs, loaded_launches
 from orbitflow.plans.replay import replay
+from orbitflow.streaming import ingest
 from orbitflow.streaming.ingest import IngestStream
 
 from test_load_golden import BATCH_1, BATCH_2
-from landed import landed
+from landed import doc, landed
 
 
 class Stop(RuntimeError):
@@ -76,3 +78,18 @@ def test_a_load_stopped_between_tables_leaves_nothing_and_is_redone(spark, table
     load_runs(spark, pages, wh)
     assert sorted(r.id for r in loaded_launches(spark, wh).collect()) == ["a", "b", "c", "d", "e", "j"]
     assert wh.summary(spark).first().total_launches == 6
+
+
+def test_all_waiting_runs_are_one_load(spark, monkeypatch):
+    root, loads = tempfile.mkdtemp(prefix="stream-"), []
+    landed(spark, [[[doc(id=f"d{k}")]] for k in range(120)]).coalesce(1).write.parquet(f"{root}/landing")
+    monkeypatch.setattr(ingest, "load_runs", lambda spark, pages, *args, **options: loads.append(pages.count()))
+    IngestStream(LaunchWarehouse(f"{root}/warehouse"), f"{root}/landing", f"{root}/ckpt").catch_up(spark)
+    assert loads == [120]
+
+
+def test_a_load_of_many_runs_writes_few_files(spark):
+    wh = LaunchWarehouse(tempfile.mkdtemp(prefix="load-"))
+    load_runs(spark, landed(spark, [[[doc(id=f"d{k}", date_utc=f"2020-01-{k + 1:02}T00:00:00Z")]] for k in range(30)]), wh)
+    assert wh.summary(spark).first().total_launches == 30
+    assert all(len(list(Path(wh.path(table)).rglob("*.parquet"))) < 30 for table in ("stored", "run_counts", "summary"))
