@@ -88,6 +88,22 @@ def test_all_waiting_runs_are_one_load(spark, monkeypatch):
     assert loads == [120]
 
 
+def test_states_of_runs_are_kept_in_no_more_parts_than_cores(spark):
+    root, partitions = tempfile.mkdtemp(prefix="stream-"), spark.conf.get("spark.sql.shuffle.partitions")
+    landed(spark, [[BATCH_1], [BATCH_2]]).write.parquet(f"{root}/landing")
+    many = 3 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(many))
+    try:
+        stream = IngestStream(LaunchWarehouse(f"{root}/warehouse"), f"{root}/landing", f"{root}/ckpt")
+        stream.follow(spark)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(many)
+        assert stream.waiting(spark) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    parts = [p for p in Path(stream.progress, "state", "0").iterdir() if p.name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_load_of_many_runs_writes_few_files(spark):
     wh = LaunchWarehouse(tempfile.mkdtemp(prefix="load-"))
     load_runs(spark, landed(spark, [[[doc(id=f"d{k}", date_utc=f"2020-01-{k + 1:02}T00:00:00Z")]] for k in range(30)]), wh)
