@@ -22,8 +22,8 @@ def fill_in_payloads(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     text in ``entry`` stays as it was sent.
 
     Only ids meet the catalog; a document takes part in one join, with its own records.
-    The catalog is joined by a sort: its files are small for the records they hold, so
-    Spark would send a large one whole to the driver and to every executor.
+    Both joins are by a sort: the catalog's files, and shuffled records, are small for
+    what they hold, so Spark would send many whole to the driver and to every executor.
     """
     payloads = F.try_variant_get("entry_v", "$.payloads", "array<variant>")
     ids = F.transform(F.filter(payloads, lambda x: F.schema_of_variant(x) == "STRING"), json_string)
@@ -32,7 +32,7 @@ def fill_in_payloads(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     record = F.to_json(F.struct(*RECORD, F.col("payload_id").alias("id")))
     found = (wanted.join(catalog.select("payload_id", record.alias("record")).hint("merge"), "payload_id")
              .groupBy(*ENTRY_KEY).agg(F.map_from_entries(F.collect_list(F.struct("payload_id", "record"))).alias("_records")))
-    met = sent.join(found, list(ENTRY_KEY), "left").withColumn(
+    met = sent.join(found.hint("merge"), list(ENTRY_KEY), "left").withColumn(
         "_records", F.coalesce("_records", F.create_map().cast("map<string,string>")))
     missing = F.filter("_ids", lambda x: ~F.map_contains_key("_records", x))
     element = F.transform(payloads, lambda x: F.when(F.schema_of_variant(x) == "STRING", F.try_element_at("_records", json_string(x)))

@@ -1,6 +1,10 @@
 """Plan shape: pruned reads, no Python in the hot path, top-k without a full sort."""
 
 from orbitflow import jobs
+from orbitflow.operators.references import fill_in_payloads
+from orbitflow.plans.documents import unpacked_pages
+
+from landed import doc, landed
 
 
 def plan(df):
@@ -29,3 +33,13 @@ def test_no_python_in_validation_or_reports(spark, sf001):
 def test_per_launch_sums_need_no_shuffle(spark, sf001):
     p = plan(jobs.launch_total_mass(spark, sf001))
     assert "Exchange" not in p
+
+
+def test_payload_records_are_not_sent_to_every_executor(spark):
+    catalog = spark.createDataFrame(
+        [("p1", "Probe", None, 5.0, None, None, [], [], [])],
+        "payload_id string, name string, type string, mass_kg double, mass_lbs double, orbit string, "
+        "customers array<string>, nationalities array<string>, manufacturers array<string>")
+    filled = fill_in_payloads(unpacked_pages(landed(spark, [[[doc(payloads=["p1", "p2"])]]])), catalog).select("resolved", "unresolved")
+    assert [tuple(r) for r in filled.collect()] == [(1, ["p2"])]
+    assert "Broadcast" not in plan(filled)
