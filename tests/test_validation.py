@@ -37,6 +37,10 @@ CASES = [
     ("null core", doc(cores=[None]), False),
     ("core with text flight", doc(cores=[{"flight": "3"}]), True),
     ("ships with a number", doc(ships=["s", 4]), False),
+    ("ships with a null", doc(ships=["s", None]), False),
+    ("ships of a null alone", doc(ships=[None]), False),
+    ("ships as an object", doc(ships={"0": "s"}), False),
+    ("ships of texts", doc(ships=["s", "4", ""]), True),
 ]
 
 
@@ -58,6 +62,16 @@ def test_defaults_and_coercion(typed):
     assert typed["flight number text"].doc.flight_number == 7
     assert typed["flight number 7.0"].doc.flight_number == 7
     assert typed["net is yes"].doc.net is True and typed["net is On"].doc.net is True
+    assert typed["template"].doc.ships == [] and typed["ships of texts"].doc.ships == ["s", "4", ""]
+
+
+def test_faults_in_lists_of_texts(typed):
+    def faults(name):
+        return [tuple(f) for f in typed[name].faults]
+    assert faults("ships with a number") == [("ships[1]", "wrong type")]
+    assert faults("ships with a null") == [("ships[1]", "null")]
+    assert faults("ships of a null alone") == [("ships[0]", "null")]
+    assert faults("ships as an object") == [("ships", "wrong type")]
     assert typed["net is 1"].doc.net is True
     assert typed["core with text flight"].doc.cores[0].flight == 3
     assert "foo" not in typed["extra field"].doc.asDict()
